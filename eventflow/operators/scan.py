@@ -51,46 +51,46 @@ def running_scan(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     local_w = Window.partitionBy(*keys, _B).orderBy(*order)
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local_w.rowsBetween(Window.unboundedPreceding, -1)
-    local_cols = {"__ln": F.row_number().over(local_w)}
+    local_cols = {"__rs_ln": F.row_number().over(local_w)}
     for name, c in sums.items():
-        local_cols[f"__ls_{name}"] = F.sum(_col(c)).over(upto)
+        local_cols[f"__rs_ls_{name}"] = F.sum(_col(c)).over(upto)
     for name, c in maxes.items():
-        local_cols[f"__lm_{name}"] = F.max(_col(c)).over(upto)
+        local_cols[f"__rs_lm_{name}"] = F.max(_col(c)).over(upto)
     for name, c in maxes_before.items():
-        local_cols[f"__lb_{name}"] = F.max(_col(c)).over(before)
+        local_cols[f"__rs_lb_{name}"] = F.max(_col(c)).over(before)
     for name, c in firsts.items():
-        local_cols[f"__lf_{name}"] = _col(c)
+        local_cols[f"__rs_lf_{name}"] = _col(c)
     local = d.withColumns(local_cols)
 
-    totals = [F.max("__ln").alias("__tn")]
-    totals += [F.sum(_col(c)).alias(f"__ts_{n}") for n, c in sums.items()]
-    totals += [F.max(_col(c)).alias(f"__tm_{n}") for n, c in maxes.items()]
-    totals += [F.max(_col(c)).alias(f"__tb_{n}") for n, c in maxes_before.items()]
-    totals += [F.min_by(f"__lf_{n}", "__ln").alias(f"__tf_{n}") for n in firsts]
+    totals = [F.max("__rs_ln").alias("__rs_tn")]
+    totals += [F.sum(_col(c)).alias(f"__rs_ts_{n}") for n, c in sums.items()]
+    totals += [F.max(_col(c)).alias(f"__rs_tm_{n}") for n, c in maxes.items()]
+    totals += [F.max(_col(c)).alias(f"__rs_tb_{n}") for n, c in maxes_before.items()]
+    totals += [F.min_by(f"__rs_lf_{n}", "__rs_ln").alias(f"__rs_tf_{n}") for n in firsts]
     per_bucket = local.groupBy(*keys, _B).agg(*totals)
 
     carry_w = Window.partitionBy(*keys).orderBy(_B)
     earlier = carry_w.rowsBetween(Window.unboundedPreceding, -1)
     whole = carry_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carry_cols = [F.coalesce(F.sum("__tn").over(earlier), F.lit(0)).alias("__cn")]
-    carry_cols += [F.sum(f"__ts_{n}").over(earlier).alias(f"__cs_{n}") for n in sums]
-    carry_cols += [F.max(f"__tm_{n}").over(earlier).alias(f"__cm_{n}") for n in maxes]
-    carry_cols += [F.max(f"__tb_{n}").over(earlier).alias(f"__cb_{n}") for n in maxes_before]
-    carry_cols += [F.first(f"__tf_{n}").over(whole).alias(f"__cf_{n}") for n in firsts]
+    carry_cols = [F.coalesce(F.sum("__rs_tn").over(earlier), F.lit(0)).alias("__rs_cn")]
+    carry_cols += [F.sum(f"__rs_ts_{n}").over(earlier).alias(f"__rs_cs_{n}") for n in sums]
+    carry_cols += [F.max(f"__rs_tm_{n}").over(earlier).alias(f"__rs_cm_{n}") for n in maxes]
+    carry_cols += [F.max(f"__rs_tb_{n}").over(earlier).alias(f"__rs_cb_{n}") for n in maxes_before]
+    carry_cols += [F.first(f"__rs_tf_{n}").over(whole).alias(f"__rs_cf_{n}") for n in firsts]
     carry = per_bucket.select(*keys, _B, *carry_cols)
 
     out = local.join(carry, [*keys, _B], "inner")
     result = {}
     if seq:
-        result[seq] = (F.col("__cn") + F.col("__ln")).cast("bigint")
+        result[seq] = (F.col("__rs_cn") + F.col("__rs_ln")).cast("bigint")
     for n in sums:
-        cs, ls = F.col(f"__cs_{n}"), F.col(f"__ls_{n}")
+        cs, ls = F.col(f"__rs_cs_{n}"), F.col(f"__rs_ls_{n}")
         result[n] = F.coalesce(cs + ls, cs, ls)
     for n in maxes:
-        result[n] = F.greatest(F.col(f"__cm_{n}"), F.col(f"__lm_{n}"))
+        result[n] = F.greatest(F.col(f"__rs_cm_{n}"), F.col(f"__rs_lm_{n}"))
     for n in maxes_before:
-        result[n] = F.greatest(F.col(f"__cb_{n}"), F.col(f"__lb_{n}"))
+        result[n] = F.greatest(F.col(f"__rs_cb_{n}"), F.col(f"__rs_lb_{n}"))
     for n in firsts:
-        result[n] = F.col(f"__cf_{n}")
+        result[n] = F.col(f"__rs_cf_{n}")
     out = out.withColumns(result)
-    return out.drop(*[c for c in out.columns if c.startswith("__")])
+    return out.drop(*[c for c in out.columns if c.startswith("__rs_") or c == _B])

@@ -35,7 +35,8 @@ def spark_rows(df: DataFrame) -> Counter:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (TimestampType, TimestampNTZType)):
             c = F.unix_micros(c.cast("timestamp"))
-            cols.append(F.struct(F.lit("ts").alias("k"), c.alias("v")).alias(field.name))
+            cols.append(F.when(c.isNotNull(), F.struct(F.lit("ts").alias("k"), c.alias("v")))
+                        .alias(field.name))
         else:
             cols.append(c)
     rows = []
