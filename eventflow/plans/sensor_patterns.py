@@ -23,8 +23,18 @@ from eventflow.operators.patterns import FOLLOWED_BY, NEXT, Stage, match_chain,
 from eventflow.plans.common import BUCKET_MS, measurements
 
 WITHIN_MS = 10_000
-LOW = F.col("data") < 50
-HIGH = F.col("data") > 1000
+
+
+def low():
+    """A low reading: value below 50."""
+    return F.col("data") < 50
+
+
+def high():
+    """A high reading: value above 1000."""
+    return F.col("data") > 1000
+
+
 FIELDS = ["msg_id", "create_time", "data", "source"]
 
 _EVENTS = """WITH m AS (SELECT DISTINCT * FROM measurements WHERE code IS NOT NULL)
@@ -50,7 +60,7 @@ def _chain(spark: SparkSession, root: str, *stages: Stage) -> DataFrame:
 
 def pattern_next(spark: SparkSession, root: str) -> DataFrame:
     """A low reading whose very next reading of the code is high."""
-    m = _chain(spark, root, Stage("first", LOW), Stage("second", HIGH, NEXT))
+    m = _chain(spark, root, Stage("first", low()), Stage("second", high(), NEXT))
     return m.select("code", F.col("first.msg_id").alias("first_msg_id"),
                     F.col("second.msg_id").alias("second_msg_id"),
                     from_millis("first.create_time").alias("first_time"),
@@ -67,7 +77,7 @@ WHERE x.low AND y.high AND y.create_time - x.create_time < 10000
 
 def pattern_followed_by(spark: SparkSession, root: str) -> DataFrame:
     """A low reading and the first later high reading of the code, others skipped."""
-    m = _chain(spark, root, Stage("first", LOW), Stage("second", HIGH, FOLLOWED_BY))
+    m = _chain(spark, root, Stage("first", low()), Stage("second", high(), FOLLOWED_BY))
     return m.select("code", F.col("first.msg_id").alias("first_msg_id"),
                     F.col("second.msg_id").alias("second_msg_id"),
                     from_millis("first.create_time").alias("first_time"),
@@ -111,8 +121,8 @@ WHERE z.create_time - p.t1 < 10000
 
 def pattern_times(spark: SparkSession, root: str) -> DataFrame:
     """A low reading, immediately a high one, then a second high one later."""
-    m = _chain(spark, root, Stage("first", LOW), Stage("second", HIGH, NEXT),
-               Stage("third", HIGH, FOLLOWED_BY))
+    m = _chain(spark, root, Stage("first", low()), Stage("second", high(), NEXT),
+               Stage("third", high(), FOLLOWED_BY))
     return m.select("code", F.col("first.msg_id").alias("first_msg_id"),
                     F.col("second.msg_id").alias("second_msg_id"),
                     F.col("third.msg_id").alias("third_msg_id"))
@@ -130,8 +140,8 @@ WHERE z.create_time - p.t1 < 10000
 
 def pattern_times_consecutive(spark: SparkSession, root: str) -> DataFrame:
     """A low reading followed immediately by exactly two adjacent high readings."""
-    m = _chain(spark, root, Stage("first", LOW), Stage("second", HIGH, NEXT),
-               Stage("third", HIGH, NEXT))
+    m = _chain(spark, root, Stage("first", low()), Stage("second", high(), NEXT),
+               Stage("third", high(), NEXT))
     return m.select("code", F.col("first.msg_id").alias("first_msg_id"),
                     F.col("second.msg_id").alias("second_msg_id"),
                     F.col("third.msg_id").alias("third_msg_id"))
@@ -156,7 +166,7 @@ def _ranges(spark: SparkSession, root: str, qualify: Column, *, contiguous: bool
 
 def pattern_one_or_more(spark: SparkSession, root: str) -> DataFrame:
     """Every range of one or more high readings within 10 s; other readings skipped."""
-    return _ranges(spark, root, HIGH, contiguous=False).select(
+    return _ranges(spark, root, high(), contiguous=False).select(
         "code", "first_msg_id", "last_msg_id", "n")
 
 
@@ -181,7 +191,7 @@ PATTERN_ONE_OR_MORE_SQL = _ranges_sql("high", False, 1, False)
 
 def pattern_one_or_more_consecutive(spark: SparkSession, root: str) -> DataFrame:
     """Every range of adjacent high readings within 10 s."""
-    return _ranges(spark, root, HIGH, contiguous=True).select(
+    return _ranges(spark, root, high(), contiguous=True).select(
         "code", "first_msg_id", "last_msg_id", "n")
 
 
@@ -200,7 +210,7 @@ PATTERN_UNTIL_SQL = _ranges_sql("NOT coalesce(data > 50, false)", True, 1, False
 
 def pattern_times_or_more(spark: SparkSession, root: str) -> DataFrame:
     """Every range of three or more high readings within 10 s, with their total."""
-    return _ranges(spark, root, HIGH, contiguous=False, min_len=3,
+    return _ranges(spark, root, high(), contiguous=False, min_len=3,
                    sums={"total": F.col("data")}).select(
         "code", "first_msg_id", "last_msg_id", "n", "total")
 
@@ -221,10 +231,10 @@ def pattern_combinations(spark: SparkSession, root: str) -> DataFrame:
     reach = (Window.partitionBy("code", FRAME).orderBy("create_time")
              .rangeBetween(0, WITHIN_MS - 1))
     events = events.withColumn("later_highs", F.collect_list(
-        F.when(HIGH, F.struct(F.col("create_time").alias("t"), F.col("msg_id").alias("id"))))
+        F.when(high(), F.struct(F.col("create_time").alias("t"), F.col("msg_id").alias("id"))))
         .over(reach))
     matches = match_chain(events, ["code", FRAME], ["create_time", "msg_id"],
-                          [Stage("first", LOW), Stage("second", HIGH, FOLLOWED_BY)],
+                          [Stage("first", low()), Stage("second", high(), FOLLOWED_BY)],
                           FIELDS, time_col="create_time", within_ms=WITHIN_MS,
                           carry=["code", OWNED, "later_highs"]).filter(F.col(OWNED))
     second = F.struct(F.col("second.create_time").alias("t"), F.col("second.msg_id").alias("id"))
