@@ -49,6 +49,8 @@ def match_chain(events: DataFrame, partition_by: Sequence[str], order_by: Sequen
     """
     if not stages:
         raise ValueError("a pattern needs at least one stage")
+    if within_ms is not None and time_col not in fields:
+        fields = [*fields, time_col]
     asc = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc() for c in order_by])
     desc = Window.partitionBy(*partition_by).orderBy(*[F.col(c).desc() for c in order_by])
     later = desc.rowsBetween(Window.unboundedPreceding, -1)
