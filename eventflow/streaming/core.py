@@ -133,3 +133,10 @@ def observed(query: StreamingQuery, name: str) -> list[dict]:
         if metrics is not None:
             found.append({"batch_id": progress.batchId, **metrics.asDict()})
     return found
+
+
+def sink_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table a file sink wrote at ``path``; empty (with ``schema``) before any batch."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from eventflow.sources.tables import SCHEMAS
 from eventflow.sources.topic import decode
-from eventflow.streaming.core import StreamFolders, file_stream, folders, run_available
+from eventflow.streaming.core import StreamFolders, file_stream, folders, run_available, sink_table
 
 # Columns a ride event can not do without; a row missing one is quarantined.
 RIDE_REQUIRED = ("ride_id", "is_start", "event_ts", "start_lon", "start_lat", "end_lon",
@@ -94,8 +94,8 @@ def topic_ingest(spark: SparkSession, messages: DataFrame, base: str | None = No
     run_available(landed.writeStream.format("parquet").option("path", where.output), where)
     bad_folders = StreamFolders(where.side("quarantine"))
     run_available(bad.writeStream.format("parquet").option("path", bad_folders.output), bad_folders)
-    return (spark.read.schema(schema).parquet(where.output),
-            spark.read.schema("value string").parquet(bad_folders.output))
+    return (sink_table(spark, where.output, spec),
+            sink_table(spark, bad_folders.output, bad.schema))
 
 
 def message_files(spark: SparkSession, source: str,

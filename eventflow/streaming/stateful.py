@@ -27,7 +27,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventflow.functions.time import from_millis, to_millis
 from eventflow.plans.racks import ALERT_WITHIN_MS, HOT, WARNING_WITHIN_MS
 from eventflow.sources.tables import SCHEMAS
-from eventflow.streaming.core import close_input, file_stream, folders, run_available, with_watermark
+from eventflow.streaming.core import (close_input, file_stream, folders, run_available, sink_table,
+                                      with_watermark)
 
 _NO_TIME = -(2 ** 62)
 
@@ -113,7 +114,7 @@ def running_sum_stream(spark: SparkSession, source: str, base: str | None = None
     sums = stream.groupBy("code").applyInPandasWithState(
         _running_sums, _RUNNING_OUT, _RUNNING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     _run(spark, where, sums, close)
-    return spark.read.parquet(where.output)
+    return sink_table(spark, where.output, sums.schema)
 
 
 # --- rack warnings and alerts ----------------------------------------------------
@@ -200,7 +201,7 @@ def rack_alerts_stream(spark: SparkSession, source: str, base: str | None = None
     rules = stream.groupBy("rack_id").applyInPandasWithState(
         _rack_rules, _RACK_OUT, _RACK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     _run(spark, where, rules, close, partition_by="kind")
-    out = spark.read.parquet(where.output)
+    out = sink_table(spark, where.output, rules.schema)
     warnings = out.filter(F.col("kind") == "warning").select(
         "rack_id", from_millis("first_ms").alias("first_ts"),
         from_millis("second_ms").alias("second_ts"),
@@ -278,7 +279,7 @@ def long_rides_stream(spark: SparkSession, source: str, base: str | None = None,
         _long_rides(limit_ms, keep_ms), _RIDE_OUT, _RIDE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     _run(spark, where, alerts, close)
-    return spark.read.parquet(where.output).select(
+    return sink_table(spark, where.output, alerts.schema).select(
         "ride_id", from_millis("start_ms").alias("event_ts"), "taxi_id", "driver_id")
 
 

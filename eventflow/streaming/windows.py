@@ -24,7 +24,8 @@ from eventflow.functions.time import from_millis
 from eventflow.plans.rides import POPULAR_MIN, cleanse
 from eventflow.sources.tables import SCHEMAS
 from eventflow.streaming.core import (StreamFolders, close_input, file_stream, folders,
-                                      observed, run_available, with_watermark)
+                                      observed, run_available, sink_table,
+                                      with_watermark)
 
 
 def _window_cols(key: str) -> list:
@@ -64,7 +65,7 @@ def edit_volume_stream(spark: SparkSession, source: str, base: str | None = None
                              .option("path", where.output), where)
 
     _finish(spark, where, start, close)
-    return spark.read.parquet(where.output)
+    return sink_table(spark, where.output, sums.schema)
 
 
 # --- measurements -------------------------------------------------------------
@@ -110,7 +111,7 @@ def tumbling_window_late(spark: SparkSession, source: str, base: str | None = No
         return query
 
     _finish(spark, where, start, close)
-    return spark.read.parquet(where.output), counts
+    return sink_table(spark, where.output, sums.schema), counts
 
 
 # Rules that decide which window sums a window-sum job writes.
@@ -155,7 +156,9 @@ def window_sums(spark: SparkSession, source: str, base: str | None = None,
         return run_available(writer, where)
 
     _finish(spark, where, start, close)
-    return spark.read.parquet(table).drop("batch_id") if table else spark.read.parquet(where.output)
+    if table:
+        return sink_table(spark, table, sums.schema.add("batch_id", "long")).drop("batch_id")
+    return sink_table(spark, where.output, sums.schema)
 
 
 def _batch_appender(path: str):
@@ -203,4 +206,4 @@ def popular_places_stream(spark: SparkSession, source: str, base: str | None = N
                              .option("path", where.output), where)
 
     _finish(spark, where, start, close)
-    return spark.read.parquet(where.output)
+    return sink_table(spark, where.output, counts.schema)
