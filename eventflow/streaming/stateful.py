@@ -53,37 +53,51 @@ def _run(spark: SparkSession, where, query_df: DataFrame, close: bool, partition
 
 # --- running sums in event-time order ------------------------------------------
 
-_RUNNING_STATE = ("count long, total long, frontier long, "
-                  "ids array<long>, times array<long>, vals array<long>")
+# One state row per bucket of codes: each code's count and total so far, the
+# bucket's released frontier, and the rows still waiting for the watermark.
+_RUNNING_STATE = ("codes array<string>, counts array<long>, totals array<long>, frontier long, "
+                  "w_code array<string>, w_id array<long>, w_ms array<long>, w_data array<long>")
 _RUNNING_OUT = "code string, seq long, msg_id long, running_count long, running_total long"
 
 
 def _running_sums(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     watermark = state.getCurrentWatermarkMs()
     if state.exists:
-        count, total, frontier, ids, times, vals = state.get
+        codes, counts, totals, frontier, w_code, w_id, w_ms, w_data = state.get
     else:
-        count, total, frontier, ids, times, vals = 0, 0, _NO_TIME, [], [], []
-    held = pd.DataFrame({"msg_id": pd.Series(ids, dtype="int64"),
-                         "ms": pd.Series(times, dtype="int64"),
-                         "data": pd.Series(vals, dtype="Int64")})
+        codes, counts, totals, frontier, w_code, w_id, w_ms, w_data = [], [], [], _NO_TIME, [], [], [], []
+    carry = pd.DataFrame({"code": pd.Series(codes, dtype="object"),
+                          "count0": pd.Series(counts, dtype="int64"),
+                          "total0": pd.Series(totals, dtype="int64")})
+    held = pd.DataFrame({"code": pd.Series(w_code, dtype="object"),
+                         "msg_id": pd.Series(w_id, dtype="int64"),
+                         "ms": pd.Series(w_ms, dtype="int64"),
+                         "data": pd.Series(w_data, dtype="Int64")})
     if not state.hasTimedOut:
-        new = _frames(pdfs, ["msg_id", "ms", "data"])[["msg_id", "ms", "data"]]
+        new = _frames(pdfs, ["code", "msg_id", "ms", "data"])[["code", "msg_id", "ms", "data"]]
         new = new.astype({"msg_id": "int64", "ms": "int64", "data": "Int64"})
         # A row behind the released frontier is a copy of a released message.
         held = pd.concat([held, new[new["ms"] >= frontier]], ignore_index=True)
     held = held.drop_duplicates("msg_id")
-    ready = held[held["ms"] < watermark].sort_values(["ms", "msg_id"], kind="stable")
+    ready = held[held["ms"] < watermark].sort_values(["code", "ms", "msg_id"], kind="stable")
     held = held[held["ms"] >= watermark]
     frontier = max(frontier, watermark)
     out = None
     if len(ready):
-        seq = np.arange(count + 1, count + len(ready) + 1, dtype="int64")
-        running = total + ready["data"].fillna(0).astype("int64").cumsum().to_numpy()
-        out = pd.DataFrame({"code": key[0], "seq": seq, "msg_id": ready["msg_id"].to_numpy(),
+        ready = ready.merge(carry, on="code", how="left").fillna({"count0": 0, "total0": 0})
+        by_code = ready.groupby("code", sort=False)
+        seq = ready["count0"].astype("int64") + by_code.cumcount().astype("int64") + 1
+        running = (ready["total0"].astype("int64")
+                   + ready["data"].fillna(0).astype("int64").groupby(ready["code"]).cumsum())
+        out = pd.DataFrame({"code": ready["code"], "seq": seq, "msg_id": ready["msg_id"],
                             "running_count": seq, "running_total": running})
-        count, total = int(seq[-1]), int(running[-1])
-    state.update((count, total, int(frontier), held["msg_id"].tolist(), held["ms"].tolist(),
+        last = (out.groupby("code", sort=False).tail(1).set_index("code")
+                   .rename(columns={"seq": "count0", "running_total": "total0"})[["count0", "total0"]])
+        carry = pd.concat([carry.set_index("code").drop(last.index, errors="ignore"), last])
+        carry = carry.rename_axis("code").reset_index()
+    state.update((carry["code"].tolist(), carry["count0"].astype("int64").tolist(),
+                  carry["total0"].astype("int64").tolist(), int(frontier),
+                  held["code"].tolist(), held["msg_id"].tolist(), held["ms"].tolist(),
                   [None if pd.isna(v) else int(v) for v in held["data"]]))
     if len(held):
         state.setTimeoutTimestamp(int(held["ms"].min()))
@@ -92,14 +106,17 @@ def _running_sums(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -
 
 
 def running_sum_stream(spark: SparkSession, source: str, base: str | None = None,
-                       close: bool = True, late_after_ms: int = 10_000,
+                       close: bool = True, late_after_ms: int = 10_000, buckets: int = 256,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count and sum per code in event-time order, on the measurement stream.
 
     Rows arriving more than ``late_after_ms`` after their event time are
-    dropped.  The others wait per code until the watermark passes them, then
-    are released in (event time, message id) order; copies of a message count
-    once.  Returns rows of code, seq, msg_id, running_count, running_total.
+    dropped.  The others wait until the watermark passes them, then are
+    released per code in (event time, message id) order, continuing the
+    code's count and total; copies of a message count once.  Codes are
+    hashed into ``buckets`` state groups (keep the number fixed for one
+    checkpoint), and each call releases a whole bucket with vectorised
+    pandas.  Returns rows of code, seq, msg_id, running_count, running_total.
     """
     where = folders(spark, "running_sum_stream", base)
     late = (F.unix_millis("arrival_ts") - F.col("create_time")) > F.lit(late_after_ms)
@@ -111,7 +128,8 @@ def running_sum_stream(spark: SparkSession, source: str, base: str | None = None
     # Kept rows trail their arrival by at most ``late_after_ms``; the delay
     # adds room for files that land slightly out of arrival order.
     stream = with_watermark(rows, where, "t", f"{late_after_ms + 10_000} milliseconds")
-    sums = stream.groupBy("code").applyInPandasWithState(
+    bucketed = stream.withColumn("bucket", F.pmod(F.xxhash64("code"), F.lit(buckets)))
+    sums = bucketed.groupBy("bucket").applyInPandasWithState(
         _running_sums, _RUNNING_OUT, _RUNNING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     _run(spark, where, sums, close)
     return sink_table(spark, where.output, sums.schema)
@@ -215,57 +233,93 @@ def rack_alerts_stream(spark: SparkSession, source: str, base: str | None = None
 
 # --- long rides ------------------------------------------------------------------
 
-_RIDE_STATE = "start_ms long, taxi_id long, driver_id long, end_ms long, done boolean"
+# One state row per bucket of rides: parallel arrays, one entry per ride in flight.
+_RIDE_FIELDS = ["ride_id", "start_ms", "taxi_id", "driver_id", "end_ms", "done"]
+_RIDE_STATE = ("ride_id array<long>, start_ms array<long>, taxi_id array<long>, "
+               "driver_id array<long>, end_ms array<long>, done array<boolean>")
 _RIDE_OUT = "ride_id long, start_ms long, taxi_id long, driver_id long"
 
 
+def _nullable(values) -> list:
+    return [None if pd.isna(v) else int(v) for v in values]
+
+
 def _long_rides(limit_ms: int, keep_ms: int):
+    """State function over a bucket of rides, all rides of the bucket at once."""
     def rule(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         watermark = state.getCurrentWatermarkMs()
-        start_ms, taxi, driver, end_ms, done = state.get if state.exists else (None,) * 4 + (False,)
-        if state.hasTimedOut:
-            if done or start_ms is None:
-                state.remove()
-                return
-            alert = end_ms is None or end_ms > start_ms + limit_ms
-            state.update((start_ms, taxi, driver, end_ms, True))
-            state.setTimeoutTimestamp(max(watermark, start_ms + limit_ms) + keep_ms)
-            if alert:
-                yield pd.DataFrame({"ride_id": [key[0]], "start_ms": [start_ms],
-                                    "taxi_id": [taxi], "driver_id": [driver]})
-            return
-        rows = _frames(pdfs, ["is_start", "ms", "taxi_id", "driver_id"])
-        starts = rows[rows["is_start"].astype(bool)]
-        ends = rows[~rows["is_start"].astype(bool)]
-        if len(ends):
-            first_end = int(ends["ms"].min())
-            end_ms = first_end if end_ms is None else min(end_ms, first_end)
-        if len(starts) and start_ms is None:
-            first = starts.iloc[0]
-            start_ms, taxi, driver = int(first["ms"]), int(first["taxi_id"]), int(first["driver_id"])
-        if not done and start_ms is not None and end_ms is not None and end_ms <= start_ms + limit_ms:
-            done = True
-        state.update((start_ms, taxi, driver, end_ms, done))
-        if start_ms is not None and not done:
-            state.setTimeoutTimestamp(max(watermark, start_ms + limit_ms))
+        held = pd.DataFrame(dict(zip(_RIDE_FIELDS, state.get)) if state.exists
+                            else {f: [] for f in _RIDE_FIELDS})
+        held = held.astype({"ride_id": "int64", "start_ms": "Int64", "taxi_id": "Int64",
+                            "driver_id": "Int64", "end_ms": "Int64", "done": "bool"})
+        if not state.hasTimedOut:
+            rows = _frames(pdfs, ["ride_id", "is_start", "ms", "taxi_id", "driver_id"])
+            if len(rows):
+                starts = (rows[rows["is_start"].astype(bool)].sort_values("ms", kind="stable")
+                          .drop_duplicates("ride_id")[["ride_id", "ms", "taxi_id", "driver_id"]]
+                          .rename(columns={"ms": "new_start"}))
+                ends = (rows[~rows["is_start"].astype(bool)].groupby("ride_id", as_index=False)["ms"]
+                        .min().rename(columns={"ms": "new_end"}))
+                new = starts.merge(ends, on="ride_id", how="outer")
+                held = held.merge(new, on="ride_id", how="outer", suffixes=("", "_new"))
+                # A ride keeps the first START it saw; its END is the earliest seen.
+                fresh = held["start_ms"].isna() & held["new_start"].notna()
+                for col, src in (("start_ms", "new_start"), ("taxi_id", "taxi_id_new"),
+                                 ("driver_id", "driver_id_new")):
+                    held[col] = held[col].astype("Int64").where(~fresh, held[src].astype("Int64"))
+                held["end_ms"] = pd.concat([held["end_ms"].astype("Int64"),
+                                            held["new_end"].astype("Int64")], axis=1).min(axis=1)
+                held["end_ms"] = held["end_ms"].astype("Int64")
+                held["done"] = held["done"].fillna(False).astype(bool)
+                held = held[_RIDE_FIELDS]
+        start, end = held["start_ms"], held["end_ms"]
+        deadline = start + limit_ms
+        # An END up to two hours after the START (or any earlier END) settles the ride.
+        held.loc[(start.notna() & end.notna() & (end <= deadline)).fillna(False), "done"] = True
+        due = (~held["done"] & start.notna() & (deadline < watermark)).fillna(False)
+        alerts = held[due]
+        held.loc[due, "done"] = True
+        # Settled rides, and END-only rides, are forgotten ``keep_ms`` after their deadline.
+        last = pd.concat([start, end], axis=1).max(axis=1).astype("Int64")
+        forget_at = last + limit_ms + keep_ms
+        waiting = ~held["done"] & start.notna()
+        forget = (~waiting & (forget_at < watermark)).fillna(False)
+        held = held[~forget]
+        start, last = held["start_ms"], pd.concat([held["start_ms"], held["end_ms"]], axis=1).max(axis=1)
+        if len(held):
+            waiting = ~held["done"] & start.notna()
+            wake = (start + limit_ms).where(waiting, last + limit_ms + keep_ms)
+            state.update((held["ride_id"].tolist(), *[_nullable(held[c]) for c in
+                                                      ("start_ms", "taxi_id", "driver_id", "end_ms")],
+                          held["done"].tolist()))
+            state.setTimeoutTimestamp(max(int(wake.min()), watermark))
         else:
-            last = max(v for v in (start_ms, end_ms) if v is not None)
-            state.setTimeoutTimestamp(max(watermark, last + limit_ms) + keep_ms)
+            state.remove()
+        if len(alerts):
+            yield pd.DataFrame({"ride_id": alerts["ride_id"].to_numpy("int64"),
+                                "start_ms": alerts["start_ms"].to_numpy("int64"),
+                                "taxi_id": alerts["taxi_id"].to_numpy("int64"),
+                                "driver_id": alerts["driver_id"].to_numpy("int64")})
     return rule
 
 
 def long_rides_stream(spark: SparkSession, source: str, base: str | None = None,
-                      close: bool = True, lateness: str = "3 hours",
+                      close: bool = True, lateness: str = "3 hours", buckets: int = 256,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Rides whose START has no END within two hours, from the ride event stream.
 
-    A ride's state holds its START (first seen), its earliest END and whether
-    it is decided.  A timer at START + 2 h decides it once the watermark
-    (``lateness`` behind the newest event) shows that no END up to that time
-    can still arrive; an END seen earlier, whatever its time, settles the
-    ride at once.  A decided ride stays remembered for another ``lateness`` so
-    repeated rows can not raise a second alert, then its state is dropped.
-    Returns ride_id, the START event_ts, taxi_id and driver_id per alert.
+    Per ride the state holds its first START, its earliest END and whether it
+    is settled.  An END up to two hours after the START, or any END seen
+    before it, settles the ride at once; otherwise the ride alerts when the
+    watermark (``lateness`` behind the newest event) passes START + 2 h, since
+    no END up to that time can still arrive.  A settled ride is remembered
+    for another ``lateness`` so that repeated rows can not alert twice, then
+    forgotten.
+
+    Rides are hashed into ``buckets`` state groups and each call settles all
+    rides of a bucket with vectorised pandas, so the Python cost is per
+    bucket and micro-batch, not per ride; a bucket's state is the rides in
+    flight in it.  Returns ride_id, the START event_ts, taxi_id and driver_id.
     """
     where = folders(spark, "long_rides_stream", base)
     limit_ms = 2 * 3600 * 1000
@@ -275,7 +329,8 @@ def long_rides_stream(spark: SparkSession, source: str, base: str | None = None,
             .select("ride_id", "is_start", to_millis("event_ts").alias("ms"), "taxi_id",
                     "driver_id", F.col("event_ts").alias("t")))
     stream = with_watermark(rows, where, "t", lateness)
-    alerts = stream.groupBy("ride_id").applyInPandasWithState(
+    bucketed = stream.withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(buckets)))
+    alerts = bucketed.groupBy("bucket").applyInPandasWithState(
         _long_rides(limit_ms, keep_ms), _RIDE_OUT, _RIDE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     _run(spark, where, alerts, close)
