@@ -80,7 +80,8 @@ POPULAR_PLACES_SQL = _CLEAN_SQL + """
         FROM c)
 , w AS (SELECT cell, is_start, (ms // 300000) * 300000 + k * 300000 AS window_end
         FROM p, range(1, 4) r(k))
-SELECT -74.05 + ((cell % 140) + 0.5) * 0.0025 AS lon, 40.90 - ((cell // 140) + 0.5) * 0.0025 AS lat,
+SELECT (-74.05 + ((cell % 140) + 0.5) * 0.0025)::DOUBLE AS lon,
+       (40.90 - ((cell // 140) + 0.5) * 0.0025)::DOUBLE AS lat,
        epoch_ms(window_end) AS window_end, is_start, count(*) AS n
 FROM w GROUP BY cell, is_start, window_end HAVING count(*) >= 20
 """

@@ -73,7 +73,7 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def topic_ingest(spark: SparkSession, messages: DataFrame, base: str | None = None,
-                 dedup_within: str = "6 hours") -> tuple[DataFrame, DataFrame]:
+                 dedup_within: str = "1 hour") -> tuple[DataFrame, DataFrame]:
     """Land measurement messages (a stream of JSON ``value`` strings) as a typed table.
 
     ``messages`` is a streaming DataFrame with a ``value`` column: a Kafka
