@@ -1,14 +1,18 @@
 """Keyed stateful streams: event-time reordering, adjacent-pair rules, timers.
 
 These jobs need per-key order or per-key timers that a window aggregate can
-not express, so each keeps a small state per key through
-``applyInPandasWithState`` with event-time timeouts.  Rows wait in the key's
-state until the watermark passes them; then they are released in event-time
-order, and the key's carried values (running totals, the previous reading,
-the previous warning) continue from one micro-batch to the next.  Keys are
-hash-partitioned by Spark's state shuffle; a key's state holds only the rows
-inside the watermark delay plus a few carried values, so it does not grow
-with the key's history.
+not express, so they keep state through ``applyInPandasWithState`` with
+event-time timeouts.  Rows wait in state until the watermark passes them;
+then they are released in event-time order, and each key's carried values
+(running totals, the previous reading, the previous warning, a ride's START)
+continue from one micro-batch to the next.  State holds only the rows inside
+the watermark delay plus a few carried values per key, so it does not grow
+with a key's history.
+
+Where keys are many and small (rides, sensor codes), they are hashed into a
+fixed number of state buckets and one vectorised pandas call serves a whole
+bucket, so the Python cost is per bucket and batch rather than per key.
+Racks are few and keep one state group each.
 
 Every job writes through an exactly-once Parquet sink and resumes from its
 checkpoint when called again with the same ``base`` folder.
