@@ -256,9 +256,11 @@ def expand_combinations(matches: DataFrame, max_optional: int = 20) -> DataFrame
     guarded = matches.withColumn("__size", F.when(
         size <= max_optional, size).otherwise(F.raise_error(F.lit(
             f"a match has more than {max_optional} optional events"))))
-    masks = F.sequence(F.lit(0), F.shiftleft(F.lit(1), F.col("__size")) - 1)
+    masks = F.sequence(F.lit(0), F.pow(F.lit(2), F.col("__size")).cast("int") - 1)
     mask = F.col("__mask")
-    picked = F.filter("optional_msg_ids", lambda _x, i: F.shiftright(mask, i) % 2 == 1)
+    # Optional event i is in the combination when bit i of the mask is set.
+    picked = F.filter("optional_msg_ids",
+                      lambda _x, i: (mask / F.pow(F.lit(2), i)).cast("int") % 2 == 1)
     return (guarded.select("*", F.explode(masks).alias("__mask"))
                    .select("code", "first_msg_id", "second_msg_id",
                            F.concat(F.array("second_msg_id"), picked).alias("loop_msg_ids")))
