@@ -20,10 +20,12 @@ checkpoint when called again with the same ``base`` folder.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,6 +38,10 @@ from eventflow.streaming.core import (close_input, file_stream, folders, run_ava
 
 _NO_TIME = -(2 ** 62)
 
+# The state functions travel to the Python workers by value, so the workers
+# need only PySpark, pandas and numpy installed, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _frames(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> pd.DataFrame:
     parts = [p for p in pdfs if len(p)]
