@@ -7,9 +7,10 @@ texts and never writes out all pairs of a group of copies:
 1. Documents with equal sets become one node of the link graph.
 2. Sorted with rare shingles first, the sets of two linked nodes must share a
    shingle among their first ``n - ceil(t * n) + 1``.  Only those go into
-   inverted lists.  From a short list, pairs that the positions in both sets
-   do not rule out become candidates; a long list ties its nodes together by a
-   star instead.  Connected candidates form a group that no link leaves.
+   inverted lists.  From a short list, pairs become candidates unless the
+   positions in both sets or a comparison of bitmaps of the sets rule a link
+   out; a long list ties its nodes together by a star instead.  Connected
+   candidates form a group that no link leaves.
 3. In each group a T-occurrence search finds the links: ``overlapping`` merges
    a query's short inverted lists with a heap and probes the long ones by
    binary search (DivideSkip).  Nodes already reached are not searched again,
@@ -48,6 +49,32 @@ def _least_overlap(a, b, t: Fraction):
     return -((-t.numerator * (a + b)) // (t.numerator + t.denominator))
 
 
+def bitmap_of(shingles: np.ndarray) -> bytes:
+    """The parity of how many shingles fall on each bit; one to two bits per shingle and up."""
+    bits = max(64, 1 << (len(shingles) - 1).bit_length() + 1)
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1,
+                       bitorder="little").tobytes()
+
+
+def may_be_linked(a: bytes, size_a: int, b: bytes, size_b: int, t: Fraction) -> bool:
+    """Whether bitmaps allow a similarity of t: two sets differ in at least as many shingles as bits."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    n = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(z.reshape(-1, n), axis=0) for z in (x, y))
+    differ = int(np.bitwise_count(x ^ y).sum())
+    return differ <= size_a + size_b - 2 * _least_overlap(size_a, size_b, t)
+
+
+def _allowed(t: Fraction):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("bits_a", "size_a", "bits_b", "size_b")),
+                       strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([may_be_linked(*r, t) for r in rows], pa.bool_()))
+
+    return run
+
+
 def overlapping(query: np.ndarray, tokens: np.ndarray, starts: np.ndarray, owners: np.ndarray,
                 sizes: np.ndarray, t: Fraction) -> list[int]:
     """T-occurrence search: the indexed sets similar enough to ``query``.
@@ -127,14 +154,16 @@ def _described(length: int):
             return pa.record_batch({"kind": pa.array(np.ones(often.sum(), np.int32)),
                                     "a": pa.array(values[often].view(np.int64)),
                                     "b": pa.array(counts[often].astype(np.int64)),
-                                    "c": pa.nulls(int(often.sum()), pa.int64())})
+                                    "c": pa.nulls(int(often.sum()), pa.int64()),
+                                    "bits": pa.nulls(int(often.sum()), pa.binary())})
 
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, bits = [], [], []
             for _, data, offsets in text_blocks(batch.column("text")):
                 for s in shingle_sets(data, offsets, length):
                     sizes.append(len(s))
                     nodes.append(node_of(s) if len(s) else None)
+                    bits.append(bitmap_of(s) if len(s) else None)
                     if len(s) and nodes[-1] not in seen:
                         seen.add(nodes[-1])
                         pending.append(s)
@@ -145,7 +174,8 @@ def _described(length: int):
             yield pa.record_batch({"kind": pa.array(np.zeros(len(sizes), np.int32)),
                                    "a": batch.column("doc_id").cast(pa.int64()),
                                    "b": pa.array(sizes, pa.int64()),
-                                   "c": pa.array(nodes, pa.int64())})
+                                   "c": pa.array(nodes, pa.int64()),
+                                   "bits": pa.array(bits, pa.binary())})
         if pending:
             yield repeats()
 
@@ -218,7 +248,7 @@ def _candidates(t: Fraction, short: int):
         starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]][:len(shingles)])
         lengths = np.diff(np.r_[starts, len(shingles)])
         rest = places[:, 0] - places[:, 1]
-        pairs = []
+        pairs, stars = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
         for n in np.unique(lengths[lengths > 1]).tolist():
             rows = starts[lengths == n][:, None] + np.arange(n)
             for gap in range(1, n) if n <= short else ():
@@ -226,9 +256,11 @@ def _candidates(t: Fraction, short: int):
                 may = np.minimum(rest[a], rest[b]) >= _least_overlap(places[a, 0], places[b, 0], t)
                 pairs.append(np.stack([nodes[a[may]], nodes[b[may]]], 1))
             if n > short:
-                pairs.append(np.stack([np.repeat(nodes[rows[:, 0]], n - 1), nodes[rows[:, 1:]].ravel()], 1))
-        found = np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+                stars.append(np.stack([np.repeat(nodes[rows[:, 0]], n - 1), nodes[rows[:, 1:]].ravel()], 1))
+        found = [np.unique(np.concatenate(x), axis=0) for x in (pairs, stars)]
+        both = np.concatenate(found)
+        return pa.table({"a": both[:, 0], "b": both[:, 1],
+                         "sure": np.repeat([False, True], [len(x) for x in found])})
 
     return run
 
@@ -263,7 +295,7 @@ def _linked(length: int, t: Fraction):
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
-                      frequent: int = 1 << 19, short_list: int = 32,
+                      frequent: int = 1 << 19, short_list: int = 64,
                       group_shingles: int = 4_000_000) -> DataFrame:
     """Group documents that chains of similar documents connect.
 
@@ -281,7 +313,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
     spark = docs.sparkSession
     t = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select("doc_id", "text")
-    described = saved(texts.mapInArrow(_described(length), "kind int, a long, b long, c long"),
+    described = saved(texts.mapInArrow(_described(length), "kind int, a long, b long, c long, bits binary"),
                       "shingle_sets")
     rows = described.filter("kind = 0").selectExpr("a doc_id", "b n_shingles", "c node")
     top = described.filter("kind = 1").groupBy("a").agg(F.sum("b").alias("n")) \
@@ -293,8 +325,15 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     postings = texts.mapInArrow(_postings(length, t, common, buckets),
                                 "bucket int, shingles binary, nodes binary, places binary")
-    candidates = postings.groupBy("bucket").applyInArrow(_candidates(t, short_list), "a long, b long")
-    groups = connected_components(candidates)
+    found = saved(postings.groupBy("bucket")
+                  .applyInArrow(_candidates(t, short_list), "a long, b long, sure boolean")
+                  .groupBy("a", "b").agg(F.max("sure").alias("sure")), "candidate_pairs")
+    bitmaps = described.filter("kind = 0 and c is not null").groupBy("c") \
+        .agg(F.first("b").alias("size"), F.first("bits").alias("bits"))
+    pairs = found.filter("not sure") \
+        .join(bitmaps.toDF("a", "size_a", "bits_a"), "a").join(bitmaps.toDF("b", "size_b", "bits_b"), "b") \
+        .mapInArrow(_allowed(t), "a long, b long")
+    groups = connected_components(pairs.union(found.filter("sure").select("a", "b")))
 
     one_each = rows.filter("node is not null").groupBy("node") \
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
