@@ -11,6 +11,7 @@ word only makes its own block's list longer.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.tokens import ALPHANUMERIC, sequences, text_blocks, words
+from eventflow.llm.storage import by_value
+from eventflow.llm.tokens import ALPHANUMERIC, text_blocks, words
 
 MATCHES = "doc_id long, n_words long, starts array<int>, ends array<int>, items array<string>"
 
@@ -122,7 +124,7 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _matches(phrases):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = phrases.value
+        groups = pickle.loads(phrases.value)
         for batch in batches:
             sizes, begins, stops, items = [], [], [], []
             for _, data, offsets in text_blocks(batch.column("text")):
@@ -189,7 +191,7 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 13,
     for k in range(parts):
         rows = items.filter(part == k).toArrow()
         phrases = phrases_of(rows["item_id"].to_pylist(), rows["text"], length)
-        passes.append(texts.mapInArrow(_matches(spark.sparkContext.broadcast(phrases)), MATCHES))
+        passes.append(texts.mapInArrow(_matches(by_value(spark, phrases)), MATCHES))
     if parts == 1:
         return passes[0]
     found = passes[0]

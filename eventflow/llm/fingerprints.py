@@ -35,23 +35,35 @@ def _bin(h: Column) -> Column:
     return F.shiftrightunsigned(h, BIN_SHIFT)
 
 
+def _filled(smallest: Column, bins: Column) -> Column:
+    """One hash for each bin, from the smallest hashes and the bins they are in.
+
+    An empty bin tries a few bins that hashes name; if all are empty too, it
+    takes the one that ranks first by a hash.
+    """
+    held = lambda b: F.get(smallest, (F.array_position(bins, b) - 1).cast("int"))
+
+    def borrowed(i):
+        tries = [held(F.xxhash64(i, F.lit(k)).bitwiseAND(F.lit(BINS - 1))) for k in range(6)]
+        ranked = F.transform(smallest, lambda h: F.struct(F.xxhash64(i, _bin(h)).alias("rank"), h.alias("hash")))
+        return [*tries, F.array_min(ranked)["hash"]]
+
+    every = F.sequence(F.lit(0).cast("bigint"), F.lit(BINS - 1).cast("bigint"))
+    # Hashes sort as signed numbers, so the upper half of the bins comes first.
+    return F.when(F.size(smallest) == BINS, F.concat(F.slice(smallest, BINS // 2 + 1, BINS // 2),
+                                                     F.slice(smallest, 1, BINS // 2))) \
+        .otherwise(F.transform(every, lambda i: F.coalesce(held(i), *borrowed(i))))
+
+
 def fingerprint(text: Column) -> Column:
     """256 hex digits, two for each bin; the empty string for a text without words or null."""
     smallest = lambda s: F.filter(
         s, lambda h, i: (i == 0) | (_bin(h) != _bin(F.get(s, i - 1))))
-    lookup = lambda m: F.map_from_arrays(F.transform(m, _bin), m)
-
-    def borrowed(m, i):
-        ranked = F.transform(m, lambda h: F.struct(F.xxhash64(i, _bin(h)).alias("rank"), h.alias("hash")))
-        return F.array_min(ranked)["hash"]
-
-    def packed(m, by_bin):
-        bins = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)).cast("array<bigint>"),
-                           lambda i: F.coalesce(F.try_element_at(by_bin, i), borrowed(m, i)))
-        return F.array_join(F.transform(bins, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(LOW_BITS))), 2, "0")), "")
-
+    low = lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(LOW_BITS))), 2, "0")
+    packed = lambda m: _let(F.transform(m, _bin), lambda bins: F.array_join(
+        F.transform(_filled(m, bins), low), ""))
     return _let(F.sort_array(shingle_hashes(text)), lambda s: F.when(F.size(s) == 0, F.lit("")).otherwise(
-        _let(smallest(s), lambda m: _let(lookup(m), lambda by_bin: packed(m, by_bin)))))
+        _let(smallest(s), packed)))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -13,6 +13,7 @@ every element whether it is part of the article.
 from __future__ import annotations
 
 import html
+import pickle
 import random
 import re
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from eventflow.llm.storage import by_value
 from eventflow.llm.trees import Trees, fit_trees
 
 #: Elements that stand on their own in a page; all others run on inside a block.
@@ -319,10 +321,11 @@ def main_texts(pages: list[str], model: Trees) -> list[str]:
 
 def _extracted(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.loads(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                texts = main_texts([p or "" for p in part.column("html").to_pylist()], shared.value)
+                texts = main_texts([p or "" for p in part.column("html").to_pylist()], model)
                 yield pa.record_batch({"page_id": part.column("page_id").cast(pa.int64()),
                                        "url": part.column("url"), "text": pa.array(texts, pa.string())})
 
@@ -336,6 +339,6 @@ def extracted(pages: DataFrame, model: Trees | None = None) -> DataFrame:
     and white space inside a block becomes one space.  A null page, or one
     without an article, has an empty text.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(model or train())
+    shared = by_value(pages.sparkSession, model or train())
     return pages.select("page_id", "url", "html") \
         .mapInArrow(_extracted(shared), "page_id long, url string, text string")

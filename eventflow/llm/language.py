@@ -9,6 +9,7 @@ one table of scores per subword and language, and every byte of a text counts.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.llm.storage import by_value
 from eventflow.llm.tokens import text_blocks
 
 BUCKETS, SIZE = 1 << 15, 16
@@ -131,7 +133,7 @@ def fit(docs: DataFrame, sample: int = 2_000) -> LanguageModel:
 
 def _predictions(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = pickle.loads(shared.value)
         for batch in batches:
             texts = batch.column("text")
             best, certainty = [], []
@@ -164,7 +166,7 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, or one without any letter, is ``und`` with score 0 and is
     rejected, as is a text whose score is below the model's calibrated limit.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = by_value(docs.sparkSession, model)
     return docs.select("doc_id", "text").mapInArrow(
         _predictions(shared), "doc_id long, lang_pred string, score double, accepted boolean")
 

@@ -49,14 +49,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
         .select("source", "source_size", F.least("cap", F.col("weight") * F.col("level")).alias("target"))
 
 
-def _taken(docs: DataFrame, weights: Sequence[float], share: float, most: float, seed: int) -> DataFrame:
-    """Each row as a struct ``row``, with the sizes and target of its source and its copies."""
-    sized = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("of"),
+def _taken(docs: DataFrame, keep: Sequence[str], weights: Sequence[float], share: float, most: float,
+           seed: int) -> DataFrame:
+    """Columns ``keep`` of each row as ``row``, with the sizes and target of its source and its copies."""
+    point = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    sized = docs.select(F.struct(*keep).alias("row"), F.col("source").alias("of"), point.alias("point"),
                         word_count(F.col("text")).alias("size"))
     sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(1.0))
-    chance = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    copies = F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")
+    copies = F.floor(rate) + (F.col("point") < rate - F.floor(rate)).cast("int")
     return sized.join(source_targets(sizes, weights, share, most), F.col("of").eqNullSafe(F.col("source"))) \
         .select("row", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
@@ -72,12 +73,12 @@ def repetitions(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     words each is taken once.  Rows equal in doc_id and text are taken equally
     often.
     """
-    return _taken(docs.select("doc_id", "text", "source"), weights, share, most, seed) \
+    return _taken(docs, ["doc_id"], weights, share, most, seed) \
         .select("row.doc_id", "size", "source_size", "target", "copies")
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
           most: float = 2.0, seed: int = 17) -> DataFrame:
     """The mix itself: every document as often as its source's rate asks, with its own columns."""
-    return _taken(docs, weights, share, most, seed).filter("copies > 0") \
+    return _taken(docs, docs.columns, weights, share, most, seed).filter("copies > 0") \
         .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -10,6 +10,7 @@ nearest ones vote with their similarity.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.llm.storage import by_value
 from eventflow.llm.tokens import SPACED, text_blocks, words
 
 PATTERNS = 1 << 10
@@ -117,12 +119,13 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int
 
 def _scores(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.loads(shared.value)
         for batch in batches:
             found = [np.zeros(0)]
             for _, data, offsets in text_blocks(batch.column("text")):
                 for at in range(0, len(offsets) - 1, 1024):
                     part = offsets[at:at + 1025]
-                    found.append(vote(pattern_counts(data[part[0]:part[-1]], part - part[0]), shared.value))
+                    found.append(vote(pattern_counts(data[part[0]:part[-1]], part - part[0]), model))
             yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()),
                                    "score": pa.array(np.concatenate(found), pa.float64())})
 
@@ -134,5 +137,5 @@ def scored(docs: DataFrame, model: Neighbours) -> DataFrame:
 
     A null or empty text gets the share of label 1 among the labelled texts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = by_value(docs.sparkSession, model)
     return docs.select("doc_id", "text").mapInArrow(_scores(shared), "doc_id long, score double")

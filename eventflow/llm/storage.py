@@ -1,8 +1,9 @@
-"""Intermediate tables in the folder the whole cluster shares."""
+"""What steps of a job share: tables in the cluster's folder, and values sent to all tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.session import run_dir
 
@@ -16,3 +17,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def by_value(spark: SparkSession, value) -> Broadcast:
+    """Broadcast ``value`` pickled with its classes; tasks read it with ``pickle.loads``."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
