@@ -13,7 +13,9 @@ happens.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import itertools
 import sys
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -32,16 +34,30 @@ def _ship_by_value(*objs) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
-def _results(values: list, lookup: Callable, pool: cf.ThreadPoolExecutor, timeout_s: float,
-             ordered: bool) -> list:
-    futures = [pool.submit(lookup, v) for v in values]
-    if ordered:
-        return [f.result(timeout=timeout_s) for f in futures]
-    index = {f: i for i, f in enumerate(futures)}
-    out = []
-    for f in cf.as_completed(futures, timeout=timeout_s * max(1, len(futures))):
-        out.append((index[f], f.result(timeout=timeout_s)))
-    return out
+def _results(values: list, lookup: Callable, pool: cf.ThreadPoolExecutor, in_flight: int,
+             timeout_s: float) -> list:
+    """(position, answer) of every value in the order the calls end, each timed from its own start."""
+    began, out, running, rest = {}, [], {}, iter(enumerate(values))
+
+    def call(i, value):
+        began[i] = time.monotonic()
+        answer = lookup(value)
+        return answer, time.monotonic() - began[i]
+
+    while True:
+        for i, value in itertools.islice(rest, in_flight - len(running)):
+            running[pool.submit(call, i, value)] = i
+        if not running:
+            return out
+        done, _ = cf.wait(running, timeout=timeout_s / 4, return_when=cf.FIRST_COMPLETED)
+        for future in done:
+            answer, took = future.result()
+            if took > timeout_s:
+                raise TimeoutError(f"a lookup took {took:.1f} s; {timeout_s} s are allowed")
+            out.append((running.pop(future), answer))
+        now = time.monotonic()
+        if any(now - began.get(i, now) > timeout_s for i in running.values()):
+            raise TimeoutError(f"a lookup took more than {timeout_s} s")
 
 
 def enrich(df: DataFrame, value_col: str, lookup: Callable, out_col: str, out_type: str, *,
@@ -56,9 +72,9 @@ def enrich(df: DataFrame, value_col: str, lookup: Callable, out_col: str, out_ty
         try:
             for batch in batches:
                 values = [None if pd.isna(v) else v for v in batch[value_col].tolist()]
-                got = _results(values, lookup, pool, timeout_s, ordered)
+                got = _results(values, lookup, pool, max_in_flight, timeout_s)
                 if ordered:
-                    yield batch.assign(**{out_col: got})
+                    yield batch.assign(**{out_col: [r for _, r in sorted(got, key=lambda x: x[0])]})
                 else:
                     rows = [i for i, _ in got]
                     done = batch.iloc[rows].reset_index(drop=True)

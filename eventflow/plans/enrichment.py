@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.enrich import enrich
 from eventflow.operators.scan import running_scan
 from eventflow.plans.common import coded_messages, measurements, time_bucket
+from eventflow.sinks.tables import written
 
 MAX_IN_FLIGHT = 20
 TIMEOUT_S = 10.0
@@ -23,11 +24,15 @@ def key_service(value):
 
 
 def enrich_then_count(spark: SparkSession, root: str, lookup=key_service) -> DataFrame:
-    """Look up a key per distinct message, then number each key's messages in time order."""
+    """Look up a key per distinct message, then number each key's messages in time order.
+
+    The answers are written down before they are counted, so the service is
+    called once per message however often the count reads them.
+    """
     msgs = coded_messages(measurements(spark, root, ["msg_id", "code", "create_time", "data"]))
     keyed = enrich(msgs.select("msg_id", "create_time", "data"), "data", lookup, "key", "string",
                    max_in_flight=MAX_IN_FLIGHT, timeout_s=TIMEOUT_S, ordered=False)
-    keyed = keyed.filter(F.col("key").isNotNull())
+    keyed = written(keyed, "looked_up_keys").filter(F.col("key").isNotNull())
     counted = running_scan(keyed, ["key"], ["create_time", "msg_id"], time_bucket("create_time"),
                            seq="running_n")
     return counted.select("key", "msg_id", "running_n")
@@ -65,7 +70,7 @@ FROM measurements
 
 def unordered_async_lookup(spark: SparkSession, root: str, lookup=key_service) -> DataFrame:
     """Every row enriched by concurrent lookups, delivered as the lookups complete."""
-    rows = measurements(spark, root, ["msg_id", "data"])
+    rows = measurements(spark, root, ["msg_id", "data"]).repartition(spark.sparkContext.defaultParallelism)
     enriched = enrich(rows, "data", lookup, "result", "string",
                       max_in_flight=MAX_IN_FLIGHT, timeout_s=TIMEOUT_S, ordered=False)
     return enriched.select("msg_id", "result")

@@ -19,6 +19,7 @@ from eventflow.functions.time import from_millis, to_millis, utc_text
 from eventflow.operators.scan import running_scan
 from eventflow.operators.sessions import gap_sessions
 from eventflow.plans.common import BUCKET_MS, coded_messages, measurements, time_bucket
+from eventflow.sinks.tables import written
 
 _DISTINCT_CODED = "WITH m AS (SELECT DISTINCT * FROM measurements WHERE code IS NOT NULL)\n"
 _DISTINCT_ALL = "WITH m AS (SELECT DISTINCT * FROM measurements)\n"
@@ -40,7 +41,7 @@ def _window_totals(df: DataFrame, size: str) -> DataFrame:
 
 def tumbling_window_sum(spark: SparkSession, root: str) -> DataFrame:
     """Sum and count of each code's messages per 3-second event-time window."""
-    return _window_totals(_keyed(spark, root, "data"), "3 seconds")
+    return written(_window_totals(_keyed(spark, root, "data"), "3 seconds"), "tumbling_window_sum")
 
 
 TUMBLING_WINDOW_SUM_SQL = _DISTINCT_CODED + """
@@ -338,7 +339,7 @@ def side_outputs(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def side_output(spark: SparkSession, root: str) -> DataFrame:
     """Every value on the main output, values above 1000 also on a labelled side output."""
     main, side = side_outputs(measurements(spark, root, ["msg_id", "data"]))
-    return main.unionByName(side)
+    return written(main, "main_output").unionByName(written(side, "side_output"))
 
 
 SIDE_OUTPUT_SQL = """

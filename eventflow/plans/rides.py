@@ -18,6 +18,7 @@ from eventflow.functions.ids import content_id
 from eventflow.functions.time import to_millis
 from eventflow.session import run_dir
 from eventflow.sinks.search_index import write_bulk_requests
+from eventflow.sinks.tables import written
 from eventflow.sources.tables import read_table
 
 POPULAR_MIN = 20
@@ -39,7 +40,7 @@ def cleanse(rides: DataFrame) -> DataFrame:
 
 def ride_cleansing(spark: SparkSession, root: str) -> DataFrame:
     """Ride events whose start and end points both lie in the city box."""
-    return cleanse(read_table(spark, root, "ride_events"))
+    return written(cleanse(read_table(spark, root, "ride_events")), "ride_cleansing")
 
 
 RIDE_CLEANSING_SQL = _CLEAN_SQL + "SELECT * FROM c"

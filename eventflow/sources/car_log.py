@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _INT = r"-?[0-9]+"
 _NUM = r"-?[0-9]+(\.[0-9]+)?"
 # One valid telemetry line: car id, epoch ms, speed, throttle, latitude, longitude.
-VALID_LINE = rf"^{_INT},{_INT},{_NUM},{_NUM},{_NUM},{_NUM}$"
+VALID_LINE = rf"^{_INT},{_INT},{_NUM},{_NUM},{_NUM},{_NUM}\z"
 
 TELEMETRY_COLUMNS = ["car_id", "ts", "speed", "throttle", "lat", "lon"]
 

@@ -18,10 +18,15 @@ def decode(messages: DataFrame, schema: StructType, required: tuple[str, ...] =
     """Parse JSON ``value`` into typed columns; unparsable messages go to a quarantine.
 
     A message is quarantined when it is not a JSON object of the schema's
-    types or when one of ``required`` is missing.
+    types, when a field is present but not of its declared type, or when one
+    of ``required`` is missing.
     """
     parsed = messages.withColumn("__r", F.from_json("value", schema, {"mode": "PERMISSIVE"}))
-    ok = F.col("__r").isNotNull()
+    given = F.from_json("value", "map<string, string>")
+    parsed = parsed.withColumn("__given", given)
+    ok = F.col("__r").isNotNull() & F.col("__given").isNotNull()
+    for name in schema.fieldNames():
+        ok = ok & (F.col(f"__r.{name}").isNotNull() | F.try_element_at("__given", F.lit(name)).isNull())
     for name in required:
         ok = ok & F.col(f"__r.{name}").isNotNull()
     good = parsed.filter(ok).select("__r.*")

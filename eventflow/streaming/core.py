@@ -114,6 +114,21 @@ def close_input(spark: SparkSession, where: StreamFolders, time_col: str) -> Non
           .write.mode("append").parquet(where.control))
 
 
+def require_open(spark: SparkSession, where: StreamFolders) -> None:
+    """Refuse to resume a job whose input was declared complete.
+
+    Its watermark has passed every possible event time, so all new rows would
+    be dropped as late.
+    """
+    if _exists(spark, f"{where.base}/closed"):
+        raise RuntimeError(f"the input of the job in {where.base} was closed; start it in a new folder")
+
+
+def mark_closed(spark: SparkSession, where: StreamFolders) -> None:
+    """Note that the job has emitted everything and can't take more rows."""
+    spark.range(1).write.mode("overwrite").parquet(f"{where.base}/closed")
+
+
 def run_available(writer: DataStreamWriter, where: StreamFolders,
                   name: str | None = None) -> StreamingQuery:
     """Process everything landed so far from the checkpoint on, then stop."""

@@ -9,6 +9,8 @@ in total.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,23 +27,48 @@ RIDE_REQUIRED = ("ride_id", "is_start", "event_ts", "start_lon", "start_lat", "e
 MESSAGE_REQUIRED = ("msg_id", "source", "create_time", "arrival_ts")
 
 
-def _split_writer(good_cols: list[str], where: StreamFolders, ok: F.Column):
-    """A micro-batch writer landing good rows and quarantined rows, once per batch.
+def _typed(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Read files as they were stored and cast to ``schema``; ``__ok`` tells whether a row fits.
+
+    Files of one stored schema are read together.  A value that can't be cast
+    becomes null and makes its row unfit; ``__raw`` keeps the stored row.
+    """
+    stored: dict[str, list[str]] = {}
+    for path in paths:
+        stored.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    parts = []
+    for same in stored.values():
+        rows = spark.read.parquet(*same)
+        have = set(rows.columns)
+        cols, ok = [], F.lit(True)
+        for field in schema.fields:
+            value = F.col(field.name).try_cast(field.dataType) if field.name in have else F.lit(None).cast(field.dataType)
+            cols.append(value.alias(field.name))
+            if field.name in RIDE_REQUIRED:
+                ok = ok & value.isNotNull()
+            elif field.name in have:
+                ok = ok & (value.isNotNull() | F.col(field.name).isNull())
+        parts.append(rows.select(*cols, F.to_json(F.struct(*rows.columns)).alias("__raw"), ok.alias("__ok")))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _split_writer(schema: StructType, where: StreamFolders):
+    """A micro-batch writer landing the rows of new files, or quarantining them, once per batch.
 
     Each batch is written to its own ``batch_id`` partition of both tables and
     a replayed batch overwrites only that partition, so retries never double.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("__ok", ok).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tagged.persist()
-        try:
-            for cond, path, cols in ((F.col("__ok"), where.output, good_cols),
-                                     (~F.col("__ok"), where.side("quarantine"), batch.columns)):
-                (tagged.filter(cond).select(*cols, "batch_id").write.mode("overwrite")
-                       .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-                       .parquet(path))
-        finally:
-            tagged.unpersist()
+        paths = [r.path for r in batch.select("path").distinct().collect()]
+        if not paths:
+            return
+        tagged = _typed(batch.sparkSession, paths, schema).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        raw = F.col("__raw").alias("stored_row")
+        for rows, path in ((tagged.filter("__ok").drop("__ok", "__raw"), where.output),
+                           (tagged.filter("not __ok").select(*schema.fieldNames(), raw, "batch_id"),
+                            where.side("quarantine"))):
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(path))
     return write
 
 
@@ -50,17 +77,18 @@ def ride_log_ingest(spark: SparkSession, source: str, base: str | None = None,
     """Land ride event files as a typed event table, every row exactly once.
 
     Rows are kept as they are (repeats, late rows and rows outside the city
-    included); a row missing a required value goes to the quarantine.
+    included).  A row missing a required value, or with one that does not fit
+    its declared type, goes to the quarantine with the stored row as JSON.
     Returns (events, quarantine).
     """
     where = folders(spark, "ride_log_ingest", base)
     schema = SCHEMAS["ride_events"]
-    rows = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    ok = F.lit(True)
-    for name in RIDE_REQUIRED:
-        ok = ok & F.col(name).isNotNull()
-    run_available(rows.writeStream.foreachBatch(_split_writer(rows.columns, where, ok)), where)
-    return _table(spark, where.output, schema), _table(spark, where.side("quarantine"), schema)
+    files = file_stream(spark, source, "path string, modificationTime timestamp, length long, content binary",
+                        fmt="binaryFile", max_files_per_trigger=max_files_per_trigger).select("path")
+    spec = spark.createDataFrame([], schema).schema
+    run_available(files.writeStream.foreachBatch(_split_writer(spec, where)), where)
+    return (_table(spark, where.output, schema),
+            _table(spark, where.side("quarantine"), f"{schema}, stored_row string"))
 
 
 def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -72,8 +100,7 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
 
 
-def topic_ingest(spark: SparkSession, messages: DataFrame, base: str | None = None,
-                 dedup_within: str = "1 hour") -> tuple[DataFrame, DataFrame]:
+def topic_ingest(spark: SparkSession, messages: DataFrame, base: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Land measurement messages (a stream of JSON ``value`` strings) as a typed table.
 
     ``messages`` is a streaming DataFrame with a ``value`` column: a Kafka
@@ -81,16 +108,15 @@ def topic_ingest(spark: SparkSession, messages: DataFrame, base: str | None = No
     of landed message files (``message_files``).  Each message is parsed with
     the declared measurement schema; one that does not parse or lacks a
     required field goes to the quarantine.  A redelivered message (same
-    ``msg_id``) is landed once, also across micro-batches and restarts, as
-    long as the copies arrive within ``dedup_within`` of each other.
+    ``msg_id``) is landed once, in whatever order and however late the copies
+    come: the ids seen are kept in the state store, spread over all executors.
     Returns (table, quarantine).
     """
     where = folders(spark, "topic_ingest", base)
     schema = SCHEMAS["measurements"]
     spec = spark.createDataFrame([], schema).schema
     good, bad = decode(messages, spec, MESSAGE_REQUIRED)
-    landed = (good.withWatermark("arrival_ts", dedup_within)
-                  .dropDuplicatesWithinWatermark(["msg_id"]))
+    landed = good.dropDuplicates(["msg_id"])
     run_available(landed.writeStream.format("parquet").option("path", where.output), where)
     bad_folders = StreamFolders(where.side("quarantine"))
     run_available(bad.writeStream.format("parquet").option("path", bad_folders.output), bad_folders)

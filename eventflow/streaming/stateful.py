@@ -33,7 +33,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventflow.functions.time import from_millis, to_millis
 from eventflow.plans.racks import ALERT_WITHIN_MS, HOT, WARNING_WITHIN_MS
 from eventflow.sources.tables import SCHEMAS
-from eventflow.streaming.core import (close_input, file_stream, folders, run_available, sink_table,
+from eventflow.streaming.core import (close_input, file_stream, folders, mark_closed, require_open,
+                                      run_available, sink_table,
                                       with_watermark)
 
 _NO_TIME = -(2 ** 62)
@@ -55,10 +56,12 @@ def _run(spark: SparkSession, where, query_df: DataFrame, close: bool, partition
             writer = writer.partitionBy(partition_by)
         return run_available(writer.option("path", where.output), where)
 
+    require_open(spark, where)
     start()
     if close:
         close_input(spark, where, "t")
         start()
+        mark_closed(spark, where)
 
 
 # --- running sums in event-time order ------------------------------------------
@@ -116,7 +119,7 @@ def _running_sums(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -
 
 
 def running_sum_stream(spark: SparkSession, source: str, base: str | None = None,
-                       close: bool = True, late_after_ms: int = 10_000, buckets: int = 256,
+                       close: bool = False, late_after_ms: int = 10_000, buckets: int = 256,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count and sum per code in event-time order, on the measurement stream.
 
@@ -209,7 +212,7 @@ def _rack_rules(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def rack_alerts_stream(spark: SparkSession, source: str, base: str | None = None,
-                       close: bool = True, disorder: str = "10 seconds",
+                       close: bool = False, disorder: str = "10 seconds",
                        max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Rack temperature warnings and alerts on the rack event stream.
 
@@ -314,7 +317,7 @@ def _long_rides(limit_ms: int, keep_ms: int):
 
 
 def long_rides_stream(spark: SparkSession, source: str, base: str | None = None,
-                      close: bool = True, lateness: str = "3 hours", buckets: int = 256,
+                      close: bool = False, lateness: str = "3 hours", buckets: int = 256,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Rides whose START has no END within two hours, from the ride event stream.
 

@@ -24,7 +24,7 @@ from eventflow.functions.time import from_millis
 from eventflow.plans.rides import POPULAR_MIN, cleanse
 from eventflow.sources.tables import SCHEMAS
 from eventflow.streaming.core import (StreamFolders, close_input, file_stream, folders,
-                                      observed, run_available, sink_table,
+                                      mark_closed, observed, require_open, run_available, sink_table,
                                       with_watermark)
 
 
@@ -34,17 +34,19 @@ def _window_cols(key: str) -> list:
 
 def _finish(spark: SparkSession, where: StreamFolders, start, close: bool):
     """Run the query built by ``start`` to the end of what has landed; close if asked."""
+    require_open(spark, where)
     query = start()
     if close:
         close_input(spark, where, "t")
         query = start()
+        mark_closed(spark, where)
     return query
 
 
 # --- wiki edits ---------------------------------------------------------------
 
 def edit_volume_stream(spark: SparkSession, source: str, base: str | None = None,
-                       close: bool = True, lateness: str = "1 minute",
+                       close: bool = False, lateness: str = "1 minute",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user byte sums over 5-second windows of the wiki change feed, as a stream.
 
@@ -78,7 +80,7 @@ def _measurement_stream(spark: SparkSession, source: str,
 
 
 def tumbling_window_late(spark: SparkSession, source: str, base: str | None = None,
-                         close: bool = True, late_after_ms: int = 2_000,
+                         close: bool = False, late_after_ms: int = 2_000,
                          max_files_per_trigger: int | None = None) -> tuple[DataFrame, list[dict]]:
     """3-second window sums per code, dropping and counting rows that arrive late.
 
@@ -122,7 +124,7 @@ SUM_RULES = {
 
 
 def window_sums(spark: SparkSession, source: str, base: str | None = None,
-                close: bool = True, rule: str = "even", lateness: str = "6 hours",
+                close: bool = False, rule: str = "even", lateness: str = "6 hours",
                 max_files_per_trigger: int | None = None, table: str | None = None) -> DataFrame:
     """Per-code 3-second window sums that pass ``rule``, written once per window.
 
@@ -177,7 +179,7 @@ def _batch_appender(path: str):
 # --- taxi rides ---------------------------------------------------------------
 
 def popular_places_stream(spark: SparkSession, source: str, base: str | None = None,
-                          close: bool = True, late_after_s: int = 60,
+                          close: bool = False, late_after_s: int = 60,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Popular cells over sliding 15-minute windows of the cleansed ride stream.
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import tempfile
 
 import pandas as pd
 import pytest
 
-from eventflow.plans import (cars, detections, documents, footfall, measurements, racks, rides,
+from eventflow.plans import (cars, detections, documents, enrichment, footfall, measurements, racks, rides,
                              sensor_patterns)
 from eventflow.sources.car_log import VALID_LINE
 from tests.helpers import table_root
@@ -79,21 +80,27 @@ def test_pattern_until_example(spark):
         (0, 0, 1), (0, 1, 2), (1, 1, 1), (3, 3, 1)]
 
 
-def _rack_rows(rack, temps, start_ms):
-    return [(rack, f"node-{rack}", "temperature", t, None,
-             dt.datetime.fromtimestamp((start_ms + i * 1000) / 1000, UTC))
-            for i, t in enumerate(temps)]
+def _reading(rack, kind, value, second):
+    when = dt.datetime.fromtimestamp(T0 / 1000 + second, UTC)
+    return (rack, f"node-{rack}", kind, value if kind == "temperature" else None,
+            value if kind == "power" else None, when)
 
 
-def test_rack_warnings_and_alerts(spark):
-    rows = (_rack_rows(1, [22.0, 20.1, 21.1, 22.2, 22.1, 22.1], T0)
-            + _rack_rows(2, [22.3, 22.4, 27.0, 27.7, 28.7, 29.0], T0 + 59_000))
-    root = table_root(spark, {"rack_events": rows})
+def test_rack_warnings_need_adjacent_hot_readings_under_ten_seconds_apart(spark):
+    hot = [(1, "temperature", 26.0, 0), (1, "temperature", 28.0, 9.999),  # just in time
+           (1, "temperature", 30.0, 19.999),  # exactly ten seconds later
+           (2, "temperature", 30.0, 0), (2, "power", 95.0, 1), (2, "temperature", 30.0, 2),  # power between
+           (3, "temperature", 30.0, 0), (3, "temperature", None, 1), (3, "temperature", 30.0, 2),
+           (4, "temperature", 30.0, 0), (5, "temperature", 30.0, 1), (5, "temperature", 25.9, 2)]
+    root = table_root(spark, {"rack_events": [_reading(*r) for r in hot]})
     warnings = racks.rack_temperature_warnings(spark, root).collect()
-    assert sorted(round(r.temperature, 2) for r in warnings) == [27.35, 28.2, 28.85]
-    alerts = racks.rack_temperature_alerts(spark, root).collect()
-    assert sorted((round(r.first_temperature, 2), round(r.second_temperature, 2))
-                  for r in alerts) == [(27.35, 28.2), (28.2, 28.85)]
+    assert [(r.rack_id, r.temperature) for r in warnings] == [(1, 27.0)]
+
+
+def test_rack_alerts_need_a_rising_mean(spark):
+    rows = [_reading(1, "temperature", t, i) for i, t in enumerate([27.0, 29.0, 31.0, 27.0])]
+    alerts = racks.rack_temperature_alerts(spark, table_root(spark, {"rack_events": rows})).collect()
+    assert [(r.first_temperature, r.second_temperature) for r in alerts] == [(28.0, 30.0)]
 
 
 def test_zone_imbalance_runs_of_five_or_more(spark):
@@ -163,7 +170,7 @@ def test_driving_segments_example(spark):
 def test_car_event_sort_matches_brute_force(spark, odd_root):
     got = cars.car_event_sort(spark, odd_root).toPandas()
     lines = pd.read_parquet(os.path.join(odd_root, "car_log.parquet"))["line"].tolist()
-    valid = re.compile(VALID_LINE)
+    valid = re.compile(VALID_LINE.replace(r"\z", r"\Z"))
     kept, seen = [], None
     for pos, line in enumerate(lines):
         if line is None or not valid.match(line):
@@ -209,3 +216,16 @@ def test_lookup_failure_fails_the_job(spark, bad):
     df = spark.range(3).withColumnRenamed("id", "v")
     with pytest.raises(Exception):
         enrich(df, "v", lookup, "r", "string", timeout_s=0.5).collect()
+
+
+def test_keys_are_looked_up_once_per_message(spark, tmp_path):
+    calls = str(tmp_path)
+
+    def lookup(value):
+        tempfile.mkstemp(dir=calls)
+        return "k"
+
+    rows = [_m(i, "c", T0 + i, i) for i in range(30)]
+    got = enrichment.enrich_then_count(spark, table_root(spark, {"measurements": rows}), lookup).collect()
+    assert sorted(r.running_n for r in got) == list(range(1, 31))
+    assert len(os.listdir(calls)) == 30

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from eventflow.operators.enrich import enrich
 from eventflow.operators.frames import FRAME, OWNED, time_frames
 from eventflow.operators.joins import asof_join, interval_join
 from eventflow.operators.patterns import FOLLOWED_BY, NEXT, Stage, match_chain, match_ranges
 from eventflow.operators.scan import running_scan
 from eventflow.operators.sessions import gap_sessions, stop_segments
+from eventflow.sources.car_log import VALID_LINE
 
 
 def _random_rows(seed: int, n: int = 400):
@@ -141,3 +145,20 @@ def test_asof_join_picks_latest_version(spark):
                     left_id="id", bucket_of=lambda t: F.floor(t / 8))
     found = {r.id: (r.version.p if r.version else None) for r in got.collect()}
     assert found == {100: None, 101: "v10", 102: "v20", 103: None}
+
+
+@pytest.mark.parametrize("ordered", [True, False])
+def test_one_slow_lookup_among_fast_ones_fails_the_job(spark, ordered):
+    def lookup(value):
+        time.sleep(0.9 if value == 7 else 0)
+        return str(value)
+
+    rows = spark.range(40).coalesce(1)
+    with pytest.raises(Exception, match="a lookup took"):
+        enrich(rows, "id", lookup, "answer", "string", timeout_s=0.4, ordered=ordered).collect()
+    assert enrich(rows, "id", lookup, "answer", "string", timeout_s=5, ordered=ordered).count() == 40
+
+
+def test_telemetry_line_must_end_after_its_last_number(spark):
+    lines = spark.createDataFrame([("1,2,3,4,5,6",), ("1,2,3,4,5,6\r",), ("1,2,3,4,5,6\n",)], "line string")
+    assert lines.filter(lines.line.rlike(VALID_LINE)).count() == 1

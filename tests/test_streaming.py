@@ -13,9 +13,10 @@ import uuid
 
 import pytest
 
+from eventflow.session import shared_root
 from eventflow.sources.tables import SCHEMAS
 from eventflow.streaming import ingest, stateful, windows
-from eventflow.session import shared_root
+
 
 BASE = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
 BASE_MS = int(BASE.timestamp() * 1000)
@@ -64,7 +65,7 @@ def test_window_sums_drop_windows_of_only_nulls(spark, folder):
     src = f"{folder}/src"
     land(spark, src, [measurement(1, "c", 0, None), measurement(2, "c", 4, 2)],
          SCHEMAS["measurements"])
-    out = windows.window_sums(spark, src, base=f"{folder}/job")
+    out = windows.window_sums(spark, src, base=f"{folder}/job", close=True)
     assert [(r.code, r.total) for r in out.collect()] == [("c", 2)]
 
 
@@ -74,7 +75,7 @@ def test_late_rows_are_dropped_and_counted(spark, folder):
             measurement(3, "c", 2, 100, delay_s=5),  # arrives 5 s late
             measurement(4, " c", 2, 4), measurement(4, " c", 2, 4)]
     land(spark, src, rows, SCHEMAS["measurements"])
-    out, late = windows.tumbling_window_late(spark, src, base=f"{folder}/job")
+    out, late = windows.tumbling_window_late(spark, src, base=f"{folder}/job", close=True)
     assert sorted((r.code, r.total, r.n) for r in out.collect()) == [(" c", 4, 1), ("c", 3, 2)]
     assert sum(m["late"] for m in late) == 1
 
@@ -86,7 +87,8 @@ def test_edit_volume_stream_counts_copies_once(spark, folder):
          schema)
     land(spark, src, [(2, at(1), "ann", "T", -3, True, "x"), (3, at(6), "Ann", "U", 0, False, "")],
          schema)
-    out = windows.edit_volume_stream(spark, src, base=f"{folder}/job", max_files_per_trigger=1)
+    out = windows.edit_volume_stream(spark, src, base=f"{folder}/job", close=True,
+                                     max_files_per_trigger=1)
     assert sorted((r.user, r.bytes, r.n) for r in out.collect()) == [("Ann", 0, 1), ("ann", 7, 2)]
 
 
@@ -173,3 +175,35 @@ def test_topic_ingest_quarantines_bad_messages_and_lands_copies_once(spark, fold
     rows = table.collect()
     assert [(r.msg_id, r.code, r.data) for r in rows] == [(1, " 0001", None)]
     assert quarantine.count() == 2
+
+
+def test_a_closed_job_refuses_more_input(spark, folder):
+    src, base = f"{folder}/in", f"{folder}/job"
+    land(spark, src, [measurement(1, "c", 0, 2)], SCHEMAS["measurements"])
+    windows.window_sums(spark, src, base=base)
+    assert windows.window_sums(spark, src, base=base, close=True).count() == 1
+    land(spark, src, [measurement(2, "c", 100, 4)], SCHEMAS["measurements"])
+    with pytest.raises(RuntimeError, match="closed"):
+        windows.window_sums(spark, src, base=base)
+
+
+def test_topic_messages_land_in_any_order_or_are_quarantined(spark, folder):
+    # Message 2 arrives days behind the newest one; message 4 has a field of the wrong type.
+    topic, base = f"{folder}/topic", f"{folder}/job"
+    text = ('{"msg_id":%d,"source":"a","code":"c","create_time":1,"data":%s,"arrival_ts":"2025-06-%02dT00:00:00Z"}')
+    for batch in ([text % (1, 5, 3)], [text % (2, 5, 1), text % (1, 5, 3)], [text % (3, "null", 3), text % (4, '"oops"', 3)]):
+        spark.createDataFrame([(m,) for m in batch], "value string").coalesce(1).write.mode("append").text(topic)
+        table, quarantine = ingest.topic_ingest(spark, ingest.message_files(spark, topic), base=base)
+    assert sorted(r.msg_id for r in table.collect()) == [1, 2, 3]
+    assert [r.value for r in quarantine.collect()] == [text % (4, '"oops"', 3)]
+
+
+def test_ride_files_with_wrong_types_are_quarantined(spark, folder):
+    src, base = f"{folder}/in", f"{folder}/job"
+    ride = (1, True, at(0), -73.9, 40.7, -73.9, 40.7, 1, 7, 8, at(1))
+    land(spark, src, [ride], SCHEMAS["ride_events"])
+    land(spark, src, [(*ride[:8], "taxi", *ride[9:]), (2, *ride[1:8], "9", *ride[9:])],
+         SCHEMAS["ride_events"].replace("taxi_id bigint", "taxi_id string"))
+    events, quarantine = ingest.ride_log_ingest(spark, src, base=base)
+    assert sorted((r.ride_id, r.taxi_id) for r in events.collect()) == [(1, 7), (2, 9)]
+    assert ['"taxi_id":"taxi"' in r.stored_row for r in quarantine.collect()] == [True]
