@@ -317,7 +317,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
                       "shingle_sets")
     rows = described.filter("kind = 0").selectExpr("a doc_id", "b n_shingles", "c node")
     top = described.filter("kind = 1").groupBy("a").agg(F.sum("b").alias("n")) \
-        .orderBy(F.desc("n"), "a").limit(frequent).toPandas()
+        .orderBy(F.desc("n"), "a").limit(frequent).toArrow().to_pandas()
     tokens = top["a"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     common = spark.sparkContext.broadcast((tokens[order], -order))

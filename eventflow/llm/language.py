@@ -124,7 +124,7 @@ def fit(docs: DataFrame, sample: int = 2_000) -> LanguageModel:
     rows = labelled.count()
     share = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / max(1, rows)))
     found = labelled.filter(share).limit(2 * sample) \
-        .mapInArrow(_features, "label string, subwords array<int>, counts array<float>").toPandas()
+        .mapInArrow(_features, "label string, subwords array<int>, counts array<float>").toArrow().to_pandas()
     if found.empty:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 0.0)
     found = found.sort_values("label", kind="stable", key=lambda c: c + found["counts"].map(len).astype(str))

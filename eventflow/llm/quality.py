@@ -111,7 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int
     chosen = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(1_000_000 * share)) \
         .limit(2 * sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text") \
-        .limit(2 * sample).mapInArrow(_counted, "label int, counts binary").toPandas()
+        .limit(2 * sample).mapInArrow(_counted, "label int, counts binary").toArrow().to_pandas()
     counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, PATTERNS)
     order = np.lexsort((rows["label"], counts @ np.arange(PATTERNS)))
     return neighbours(counts[order], rows["label"].to_numpy(np.float32)[order])

@@ -94,7 +94,7 @@ def build_tree(rows: DataFrame, shards: int) -> Node:
                 low = F.when(here, F.lit(search[first][0])).otherwise(low)
             bins = placed.select("node", "size", F.shiftright(key - low, shift).alias("bin")) \
                 .filter(F.col("bin").between(0, (1 << BIN_BITS) - 1)) \
-                .groupBy("node", "bin").agg(F.sum("size").alias("size")).toPandas()
+                .groupBy("node", "bin").agg(F.sum("size").alias("size")).toArrow().to_pandas()
             for first, part in bins.sort_values("bin").groupby("node"):
                 state = search[first]
                 upto = state[1] + np.cumsum(part["size"].to_numpy())
