@@ -68,7 +68,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = subwords(data, offsets)
             rows += [np.unique(found[:, a:b], return_counts=True)
                      for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        yield pa.record_batch({"label": batch.column("label"),
+        yield pa.record_batch({"label": batch.column("label"), "key": batch.column("key"),
                                "subwords": pa.array([r[0].astype(np.int32) for r in rows], pa.list_(pa.int32())),
                                "counts": pa.array([r[1].astype(np.float32) for r in rows], pa.list_(pa.float32()))})
 
@@ -120,14 +120,15 @@ def fit(docs: DataFrame, sample: int = 2_000) -> LanguageModel:
     Which rows depends on a hash of their texts.  Without labelled rows every
     text is of unknown language.
     """
-    labelled = docs.filter("text is not null and lang is not null").select("text", F.col("lang").alias("label"))
+    labelled = docs.filter("text is not null and lang is not null") \
+        .select("text", F.col("lang").alias("label"), F.xxhash64("text").alias("key"))
     rows = labelled.count()
     share = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / max(1, rows)))
     found = labelled.filter(share).limit(2 * sample) \
-        .mapInArrow(_features, "label string, subwords array<int>, counts array<float>").toArrow().to_pandas()
+        .mapInArrow(_features, "label string, key long, subwords array<int>, counts array<float>").toArrow().to_pandas()
     if found.empty:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 0.0)
-    found = found.sort_values("label", kind="stable", key=lambda c: c + found["counts"].map(len).astype(str))
+    found = found.sort_values(["key", "label"])
     return train(found["label"].tolist(), found["subwords"].tolist(), found["counts"].tolist())
 
 
