@@ -46,6 +46,41 @@ def ride_cleansing(spark: SparkSession, root: str) -> DataFrame:
 RIDE_CLEANSING_SQL = _CLEAN_SQL + "SELECT * FROM c"
 
 
+#: What a trip takes over from one of its two events.
+TRIP_DETAILS = ("taxi_id", "driver_id", "passenger_cnt", "start_lon", "start_lat", "end_lon", "end_lat")
+
+
+def ride_trips(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ride with its start, end and duration; details come from START, or else from END.
+
+    Copies of an event are equal in every column, so the smallest value of a
+    column is that event's value.
+    """
+    def of(is_start: bool, name: str):
+        return F.min(F.when(F.col("is_start") == is_start, F.col(name)))
+
+    has_start = F.max(F.col("is_start"))
+    details = [F.when(has_start, of(True, name)).otherwise(of(False, name)).alias(name) for name in TRIP_DETAILS]
+    trips = read_table(spark, root, "ride_events").groupBy("ride_id").agg(
+        of(True, "event_ts").alias("start_ts"), of(False, "event_ts").alias("end_ts"), *details)
+    return written(trips.select("ride_id", "taxi_id", "driver_id", "passenger_cnt", "start_ts", "end_ts",
+                                (to_millis("end_ts") - to_millis("start_ts")).alias("duration_ms"),
+                                "start_lon", "start_lat", "end_lon", "end_lat"), "ride_trips")
+
+
+RIDE_TRIPS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM ride_events)
+, s AS (SELECT * FROM e WHERE is_start)
+, f AS (SELECT * FROM e WHERE NOT is_start)
+, pairs AS (SELECT s, f FROM s FULL JOIN f ON s.ride_id = f.ride_id)
+, trips AS (SELECT CASE WHEN s.ride_id IS NOT NULL THEN s ELSE f END AS d, s.event_ts AS start_ts, f.event_ts AS end_ts
+            FROM pairs)
+SELECT d.ride_id, d.taxi_id, d.driver_id, d.passenger_cnt, start_ts, end_ts,
+       epoch_ms(end_ts) - epoch_ms(start_ts) AS duration_ms, d.start_lon, d.start_lat, d.end_lon, d.end_lat
+FROM trips
+"""
+
+
 def popular_cells(rides: DataFrame) -> DataFrame:
     """Counts per (cell, is_start, sliding window) with at least 20 events."""
     cell = F.when(F.col("is_start"), grid_cell(F.col("start_lon"), F.col("start_lat"), CITY_GRID)) \

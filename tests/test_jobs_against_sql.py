@@ -25,7 +25,7 @@ JOBS = [
     (enrichment, ["enrich_then_count", "ordered_async_lookup", "unordered_async_lookup"]),
     (racks, ["rack_hot_readings", "rack_temperature_warnings", "rack_temperature_alerts"]),
     (footfall, ["zone_imbalance", "zone_imbalance_repeats"]),
-    (rides, ["ride_cleansing", "popular_places", "long_rides"]),
+    (rides, ["ride_cleansing", "ride_trips", "popular_places", "long_rides"]),
     (cars, ["car_log_parse", "driving_sessions", "driving_segments"]),
     (edits, ["edit_volume"]),
     (trades, ["asof_trade_join"]),

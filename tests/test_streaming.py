@@ -15,7 +15,7 @@ import pytest
 
 from eventflow.session import shared_root
 from eventflow.sources.tables import SCHEMAS
-from eventflow.streaming import ingest, stateful, windows
+from eventflow.streaming import ingest, joins, stateful, windows
 
 
 BASE = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
@@ -207,3 +207,34 @@ def test_ride_files_with_wrong_types_are_quarantined(spark, folder):
     events, quarantine = ingest.ride_log_ingest(spark, src, base=base)
     assert sorted((r.ride_id, r.taxi_id) for r in events.collect()) == [(1, 7), (2, 9)]
     assert ['"taxi_id":"taxi"' in r.stored_row for r in quarantine.collect()] == [True]
+
+
+# --- joins of two feeds ------------------------------------------------------------
+
+def test_feeds_join_across_a_restart(spark, folder):
+    src, base = f"{folder}/src", f"{folder}/job"
+    first = [measurement(1, "c", 1, 10), measurement(2, "c", 9, None), measurement(3, "d", 9, 5),
+             measurement(4, None, 1, 1)]
+    land(spark, src, first, SCHEMAS["measurements"])
+    assert joins.window_join_stream(spark, src, base=base).count() == 0
+    land(spark, src, [measurement(1, "c", 1, 10),                             # a copy, after the restart
+                      measurement(11, "c", 9.9, 7, source="b"),
+                      measurement(12, "c", 10, 8, source="b"),                # the next window
+                      measurement(13, "c", 8, 9, delay_s=3.999, source="b"),  # just in time
+                      measurement(14, "c", 8, 9, delay_s=4, source="b"),      # late
+                      measurement(15, "C", 8, 9, source="b")], SCHEMAS["measurements"])
+    got = joins.window_join_stream(spark, src, base=base).collect()
+    assert sorted((r.a_msg_id, r.b_msg_id) for r in got) == [(1, 11), (1, 13), (2, 11), (2, 13)]
+    assert {r.window_start.replace(tzinfo=None) for r in got} == {BASE.replace(tzinfo=None)}
+    assert joins.window_join_stream(spark, src, base=base).count() == 4
+
+
+def test_feeds_pair_by_arrival_interval(spark, folder):
+    src, base = f"{folder}/src", f"{folder}/job"
+    feed_b = [measurement(i, "c", second, 0, delay_s=0, source="b")
+              for i, second in enumerate([7.999, 8, 12.999, 13], start=1)]
+    land(spark, src, feed_b[:2], SCHEMAS["measurements"])
+    joins.interval_join_stream(spark, src, base=base)
+    land(spark, src, feed_b[2:] + [measurement(9, "c", 10, 0, delay_s=0)], SCHEMAS["measurements"])
+    got = joins.interval_join_stream(spark, src, base=base).collect()
+    assert sorted((r.a_msg_id, r.b_msg_id) for r in got) == [(9, 2), (9, 3)]
