@@ -33,7 +33,7 @@ def gap_sessions(events: DataFrame, keys: Sequence[str], time_ms: str, id_col: s
     owned = (framed.withColumn("__start", F.when(starts, F.col(time_ms)))
                    .filter(F.col(OWNED)))
     scanned = running_scan(owned, keys, [time_ms, id_col], F.col(FRAME), seq=None,
-                           maxes={"session_start_ms": F.col("__start")})
+                           maxes={"session_start_ms": F.col("__start")}, in_place=True)
     return (scanned.groupBy(*keys, "session_start_ms")
                    .agg(F.max(time_ms).alias("session_last_ms"),
                         *[expr.alias(name) for name, expr in aggs.items()]))
@@ -50,12 +50,9 @@ def stop_segments(events: DataFrame, keys: Sequence[str], order_by: Sequence[str
     """
     keys = list(keys)
     flagged = events.withColumn("__stop", F.coalesce(is_stop, F.lit(False)))
+    stop = F.col("__stop").cast("bigint")
     scanned = running_scan(flagged, keys, order_by, bucket, seq=None,
-                           sums={"__stops": F.col("__stop").cast("bigint")})
-    segments = (scanned.filter(~F.col("__stop"))
-                       .groupBy(*keys, F.col("__stops").alias("segment"))
-                       .agg(*[expr.alias(name) for name, expr in aggs.items()]))
-    closing = flagged.groupBy(*keys).agg(F.sum(F.col("__stop").cast("bigint")).alias("__n_stops"))
-    return (segments.join(closing, keys, "inner")
-                    .filter(F.col("segment") < F.col("__n_stops"))
-                    .drop("__n_stops"))
+                           sums={"__stops": stop}, totals={"__n_stops": stop})
+    return (scanned.filter(~F.col("__stop") & (F.col("__stops") < F.col("__n_stops")))
+                   .groupBy(*keys, F.col("__stops").alias("segment"))
+                   .agg(*[expr.alias(name) for name, expr in aggs.items()]))

@@ -172,10 +172,9 @@ WHERE a.source = 'a' AND b.source = 'b'
 
 def shared_key_count(spark: SparkSession, root: str) -> DataFrame:
     """One counter per code over both feeds; every message after the tenth is reported."""
-    df = (measurements(spark, root, ["msg_id", "source", "code", "create_time"])
-          .filter(F.col("code").isNotNull()))
-    both = (df.filter(F.col("source") == "a").unionByName(df.filter(F.col("source") == "b"))
-              .dropDuplicates(["msg_id"]))
+    both = (measurements(spark, root, ["msg_id", "source", "code", "create_time"])
+            .filter(F.col("code").isNotNull() & F.col("source").isin("a", "b"))
+            .dropDuplicates(["msg_id"]))
     counted = running_scan(both, ["code"], ["create_time", "msg_id"], time_bucket("create_time"),
                            seq="count")
     return counted.filter(F.col("count") > 10).select("code", "msg_id", "source", "count")
