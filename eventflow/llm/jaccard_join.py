@@ -294,6 +294,20 @@ def _linked(length: int, t: Fraction):
     return run
 
 
+def _only_likely(texts: DataFrame, members: DataFrame, words: int = 1 << 19) -> DataFrame:
+    """The texts whose doc_id may be among ``members``, so that a join shuffles few others.
+
+    A bitmap of hashed ids says which; it has ``words`` rows of 64 bits at most,
+    however many members there are, and is therefore broadcast.
+    """
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(64 * words))
+    bits = members.select(at.alias("at")).groupBy(F.expr("at div 64").alias("word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(at % 64))")).alias("bits"))
+    return texts.withColumn("at", at).withColumn("word", F.expr("at div 64")) \
+        .join(F.broadcast(bits), "word").filter("getbit(bits, int(at % 64)) = 1") \
+        .select("doc_id", "text")
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
                       frequent: int = 1 << 19, short_list: int = 64,
                       group_shingles: int = 4_000_000) -> DataFrame:
@@ -341,7 +355,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
     blocks = members.groupBy("component") \
         .agg(F.ceil(F.sum("n") / group_shingles).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    dealt = texts.join(members, "doc_id").join(blocks, "component") \
+    dealt = _only_likely(texts, members).join(members, "doc_id").join(blocks, "component") \
         .withColumn("block", mine) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .filter("blocks = 1 or block != other") \
