@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.storage import by_value
+from eventflow.llm.storage import by_value, numbered, saved
 from eventflow.llm.tokens import ALPHANUMERIC, text_blocks, words
 
 MATCHES = "doc_id long, n_words long, starts array<int>, ends array<int>, items array<string>"
@@ -218,6 +218,12 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13, share: in
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """Drop the documents that test items contaminate."""
-    bad = contamination(docs, items, **options).filter("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the documents that test items contaminate, each row by its own text.
+
+    The rows to drop are written first: Spark then knows their size, and
+    broadcasts them while they are few.
+    """
+    rows = numbered(docs)
+    found = contamination(rows.select(F.col("__row").alias("doc_id"), "text"), items, **options)
+    bad = saved(found.filter("contaminated").select(F.col("doc_id").alias("__row")), "contaminated_rows")
+    return rows.join(bad, "__row", "left_anti").select(*docs.columns)

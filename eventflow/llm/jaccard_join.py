@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import connected_components
-from eventflow.llm.storage import saved
+from eventflow.llm.storage import numbered, saved
 from eventflow.llm.tokens import mix, shingle_sets, text_blocks
 
 #: Weight of the logarithm in DivideSkip's choice of how many lists to probe.
@@ -376,6 +376,18 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
 
 
 def without_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """Keep one document, the one with the smallest doc_id, of each group of similar documents."""
-    kept = similar_documents(docs, **options).filter("component_id = doc_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """Keep one row, one with the smallest doc_id, of each group of similar documents.
+
+    Rows are told apart by a number of their own, so a repeated row goes and a
+    row without a doc_id is kept if no other of its group has one.  A null or
+    blank text is similar to none and stays.  The rows to drop are written
+    first: Spark then knows their size, and broadcasts them while they are few.
+    """
+    rows = numbered(docs)
+    groups = similar_documents(rows.select(F.col("__row").alias("doc_id"), "text"), **options) \
+        .select(F.col("doc_id").alias("__row"), F.col("component_id").alias("group"))
+    members = saved(rows.select("__row", "doc_id").join(groups, "__row"), "grouped_rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = members.groupBy("group").agg(first.alias("first")).select("first.__row")
+    dropped = saved(members.select("__row").join(kept, "__row", "left_anti"), "near_copies")
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)

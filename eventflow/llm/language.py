@@ -173,6 +173,13 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Drop the documents that the model rejects."""
-    bad = identified(docs, model).filter("not accepted").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the documents that the model rejects, each row by its own text."""
+    predict = _predictions(by_value(docs.sparkSession, model))
+
+    @F.arrow_udf("boolean")
+    def accepted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rows = (pa.record_batch({"doc_id": pa.nulls(len(t), pa.int64()), "text": t}) for t in texts)
+        for found in predict(rows):
+            yield found.column("accepted")
+
+    return docs.filter(accepted("text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.session import run_dir
 
@@ -19,6 +20,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` written once with a number per row, ``__row``.
+
+    It tells rows apart whose other columns are null or equal, and stays the
+    same however often the table is read.
+    """
+    return saved(df.withColumn("__row", F.monotonically_increasing_id()), "numbered_rows")
+
+
 def by_value(spark: SparkSession, value) -> Broadcast:
     """Broadcast ``value`` pickled with its classes; tasks read it with ``pickle.loads``."""
     return spark.sparkContext.broadcast(cloudpickle.dumps(value))

@@ -87,6 +87,14 @@ def test_contaminated_documents_go(spark, docs):
     assert kept.count() > 300
 
 
+def test_contaminated_rows_go_without_or_with_repeated_ids(spark):
+    passage = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    rows = [(None, passage), (None, "clean a"), (5, passage), (5, "clean b"), (5, "clean b")]
+    kept = decontaminate.without_contaminated(spark.createDataFrame(rows, "doc_id long, text string").repartition(2),
+                                              spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == ["clean a", "clean b", "clean b"]
+
+
 # Mixing
 
 def test_targets_are_shared_out_by_weight_up_to_the_cap(spark):
@@ -173,6 +181,10 @@ def test_languages_of_held_out_texts_and_rejection(spark):
     assert all(got[i].lang_pred == "und" and not got[i].accepted and got[i].score == 0 for i in (900, 901, 902))
     assert sum(not got[i].accepted for i, _, _ in rows) <= 3
     assert language.with_known_language(df.union(odd), model).filter("doc_id >= 900").count() == 0
+    good = next(t for i, t, _ in rows if got[i].accepted)
+    unclear = spark.createDataFrame([(None, "12 !?", "bad"), (None, good, "good"), (1, None, "bad"), (1, good, "good"),
+                                     (1, good, "good")], df.schema)
+    assert [r.lang for r in language.with_known_language(unclear, model).collect()] == ["good"] * 3
 
 
 def test_quality_of_held_out_texts(spark):

@@ -91,6 +91,15 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 5, 9]
 
 
+def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
+    rows = [(None, "p q r s t u", "alone"), (7, "a b c d e f", "first"), (7, "a b c d e f", "first"),
+            (None, "A b c d e f", "copy"), (7, "k l m n o p", "same id"), (None, "v w x y z", "twice"),
+            (None, "v w x y z", "twice"), (None, None, "no text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark string").repartition(3)
+    kept = jaccard_join.without_near_copies(docs)
+    assert sorted(r.mark for r in kept.collect()) == ["alone", "first", "no text", "same id", "twice"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_documents(docs).collect() == []
