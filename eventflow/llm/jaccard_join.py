@@ -326,7 +326,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
     """
     spark = docs.sparkSession
     t = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = saved(texts.mapInArrow(_described(length), "kind int, a long, b long, c long, bits binary"),
                       "shingle_sets")
     rows = described.filter("kind = 0").selectExpr("a doc_id", "b n_shingles", "c node")

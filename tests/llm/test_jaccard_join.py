@@ -62,6 +62,12 @@ def test_groups_match_brute_force(spark, options):
     assert set(got) == brute_force(rows)
 
 
+def test_ids_of_32_bits_lose_no_link(spark):
+    rows = made_up_rows(7, 80)
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    assert {tuple(r) for r in jaccard_join.similar_documents(docs).collect()} == brute_force(rows)
+
+
 def test_search_finds_exactly_the_similar_sets():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 1 << 60, 400, dtype=np.uint64)
