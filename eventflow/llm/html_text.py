@@ -33,6 +33,10 @@ BLOCKS = frozenset(
     "table tbody td textarea tfoot th thead title tr ul option label".split())
 #: Elements whose content is never page text.
 SILENT = frozenset("script style noscript template head title svg iframe object canvas math textarea select".split())
+#: Those of them whose content is tags and text as elsewhere; one left open ends by itself (see ``parse``).
+HIDDEN = frozenset("title svg object canvas math select".split())
+#: Elements that can stand in the head; any other begins the body, also without a tag for it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An open element of these ends where another of its group begins.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
@@ -46,7 +50,7 @@ OTHER_WORDS = ("ad ads advert advertisement banner bar breadcrumb comment commen
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<silent>script|style|noscript|template|svg|iframe|textarea)\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
+    r"|<(?P<silent>script|style|noscript|template|iframe|textarea)\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(?P<end2>/?)(?P<name2>[a-zA-Z][^\s/>]*)(?P<rest2>[^>]*)>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -65,10 +69,33 @@ class Element:
     link_chars: int = 0
 
 
+def _tags(page: str) -> tuple[list[tuple[re.Match, str]], set[int]]:
+    """The page's tokens with the names of their tags, and which begin a hidden element that has an end tag."""
+    tags, waiting, ended = [], {}, set()
+    for k, m in enumerate(_TOKEN.finditer(page)):
+        name = (m["name"] or m["name2"] or "").lower()
+        if name in HIDDEN:
+            if m["end"] or m["end2"]:
+                if waiting.get(name):
+                    ended.add(waiting[name].pop())
+            elif name in ("svg", "math") and (m["rest"] or m["rest2"] or "").endswith("/"):
+                name = ""
+            else:
+                waiting.setdefault(name, []).append(k)
+        tags.append((m, name))
+    return tags, ended
+
+
 def parse(page: str) -> list[Element]:
-    """The page's block elements in document order; the first is the page itself."""
+    """The page's block elements in document order; the first is the page itself.
+
+    The head ends at its end tag, at text or at an element that can't stand in
+    it.  A hidden element ends at its end tag, or where a block around it
+    closes; one without an end tag also ends where the next block begins.
+    """
     elements, open_ = [Element("html", -1)], [0]
-    run, silent, in_link, place = [], 0, False, 0
+    run, in_link, place = [], False, 0
+    in_head, hidden, inside, has_end = False, None, [], False
 
     def close_run():
         nonlocal run, place
@@ -80,25 +107,43 @@ def parse(page: str) -> list[Element]:
             run = []
 
     at = 0
-    for m in _TOKEN.finditer(page):
-        if m.start() > at and not silent:
-            run.append(page[at:m.start()])
-            if in_link:
-                elements[open_[-1]].link_chars += m.start() - at
+    tags, ended = _tags(page)
+    for k, (m, name) in enumerate(tags):
+        if m.start() > at and hidden is None:
+            in_head = in_head and page[at:m.start()].isspace()
+            if not in_head:
+                run.append(page[at:m.start()])
+                if in_link:
+                    elements[open_[-1]].link_chars += m.start() - at
         at = m.end()
-        name = (m["name"] or m["name2"] or "").lower()
         if not name:
             continue
         ending = bool(m["end"] or m["end2"])
-        if name in ("head", "title", "object", "canvas", "math", "select"):
-            silent = max(0, silent + (-1 if ending else 1))
-        elif name == "body":
-            silent = 0
+        if name in ("head", "body"):
+            in_head, hidden = name == "head" and not ending, None
+        elif hidden is not None:
+            if not ending:
+                if has_end or name not in BLOCKS or name in ("option", "hr"):
+                    if (name in BLOCKS or name in HIDDEN) and name not in EMPTY:
+                        inside.append(name)
+                    continue
+            elif name in inside:
+                while inside.pop() != name:
+                    pass
+                continue
+            elif name != hidden and all(elements[i].tag != name for i in open_[1:]):
+                continue
+            hidden = None
+        if not ending:
+            in_head = in_head and name in IN_HEAD
+            if name in HIDDEN:
+                hidden, inside, has_end = name, [], k in ended
+                continue
         if name == "a":
             in_link = not ending
         elif name == "br":
             run.append(" ")
-        if name not in BLOCKS or name in ("html", "title") or silent:
+        if name not in BLOCKS or name in ("html", "title") or in_head:
             continue
         close_run()
         in_link = False
@@ -113,7 +158,7 @@ def parse(page: str) -> list[Element]:
             found = " ".join(_ATTRIBUTE.findall(m["rest"] or m["rest2"] or ""))
             elements.append(Element(name, open_[-1], found))
             open_.append(len(elements) - 1)
-    if at < len(page) and not silent:
+    if at < len(page) and hidden is None:
         run.append(page[at:])
     close_run()
     return elements

@@ -222,6 +222,22 @@ def test_url_rules_match_brute_force(spark):
         assert r.open == "kept"
 
 
+@pytest.mark.parametrize("page, wanted", [
+    ("<html><head><title>T</title><p>One<p>Two", "One Two"),
+    ("<head><meta charset=utf-8><title>T</title>\n One <b>two</b>", "One two"),
+    ("<head><title>T</title><style>x</style></head><body><p>One", "One"),
+    ("<head><title>T <p> U</title><link rel=x><h1>One</h1>", "One"),
+    ("<div>One<select><option>x<option>y</div><p>Two", "One Two"),
+    ("<p>One<select><option>x<option>y<p>Two<select><option>z</select>", "One Two"),
+    ("<div><object><div>x</div>y</object>One</div>Two", "One Two"),
+    ("<div><canvas>x</div>One<canvas>y<p>Two", "One Two"),
+    ("<div><math><mi>x</div>One<svg/> two<svg><title>x</title><text>y</svg> three", "One two three"),
+    ("<object><object>x</object>y</object>One<div><svg><path></div>Two", "One Two")])
+def test_silent_elements_left_open_hide_no_text(page, wanted):
+    parts = sorted(part for e in html_text.parse(page) for part in e.parts)
+    assert " ".join(text for _, text in parts) == wanted
+
+
 def test_article_text_of_unseen_layouts():
     model = html_text.train(pages=500)
     page = """<body><div class="cookie-notice">We use cookies.</div><header><h1>Daily</h1></header>
