@@ -179,7 +179,8 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 13,
     words, and an item without an id still covers words.
 
     Items travel to the tasks in parts of about ``pass_bytes`` of text.  A set
-    of items beyond that takes one pass over the documents for each part.
+    of items beyond that takes one pass over the documents for each part, and
+    the passes are merged by row, whatever its doc_id.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
@@ -187,21 +188,27 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 13,
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // pass_bytes + 1
     part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    if parts > 1:
+        rows = numbered(texts)
+        texts = rows.select(F.col("__row").alias("doc_id"), "text")
     passes = []
     for k in range(parts):
-        rows = items.filter(part == k).toArrow()
-        phrases = phrases_of(rows["item_id"].to_pylist(), rows["text"], length)
+        own = items.filter(part == k).toArrow()
+        phrases = phrases_of(own["item_id"].to_pylist(), own["text"], length)
         passes.append(texts.mapInArrow(_matches(by_value(spark, phrases)), MATCHES))
     if parts == 1:
         return passes[0]
     found = passes[0]
     for more in passes[1:]:
         found = found.union(more)
-    return found.groupBy("doc_id").agg(
+    united = found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("starts")).alias("starts"),
         F.flatten(F.collect_list("ends")).alias("ends"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")) \
         .mapInArrow(_united, MATCHES)
+    return united.withColumnRenamed("doc_id", "__row") \
+        .join(rows.select("__row", F.col("doc_id").cast("long")), "__row") \
+        .select("doc_id", "n_words", "starts", "ends", "items")
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = 13, share: int = 20) -> DataFrame:

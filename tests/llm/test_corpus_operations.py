@@ -73,6 +73,16 @@ def test_passages_match_brute_force(spark, pass_bytes):
         assert (r.n_words, sum(r.ends) - sum(r.starts), r["items"]) == wanted[r.doc_id][:3], r.doc_id
 
 
+@pytest.mark.parametrize("pass_bytes", [1 << 20, 4])
+def test_passages_of_rows_without_or_with_repeated_ids(spark, pass_bytes):
+    docs = spark.createDataFrame([(None, "a b x"), (None, "c d"), (1, "a b c d"), (1, "y"), (1, "y")],
+                                 "doc_id long, text string").repartition(2)
+    items = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "e f"), (4, "g h")], "item_id long, text string")
+    found = decontaminate.find_passages(docs, items, 2, pass_bytes).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r["items"]) for r in found) == \
+        [(0, 2, ["2"]), (0, 3, ["1"]), (1, 1, []), (1, 1, []), (1, 4, ["1", "2"])]
+
+
 def test_words_near_each_other():
     hashes = np.array([1, 2, 3, 1, 9, 9, 2, 3, 1], np.uint64)
     index = decontaminate.PositionalIndex(hashes, np.array([0, 6, 9]))
