@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm import (decontaminate, html_text, jaccard_join, language, mixing, quality, sharding,
-                           url_rules)
+                           text_rules, url_rules)
 from eventflow.session import table_path
 
 #: Hosts and paths to allow or block: (host, path, verdict).
@@ -82,3 +82,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit(docs, _read(spark, root, "labels").filter(~held_out()))
     return quality.scored(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts they rest on."""
+    return text_rules.judged(_read(spark, root, "documents"))

@@ -44,12 +44,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U64(33))
 
 
+#: Bytes hashed together: few enough for their running sums to stay in the processor's cache.
+_STRETCH = 1 << 16
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, _U64)
     steps[:1] = 1
     return np.cumprod(steps, dtype=_U64)
 
 
+_RISING, _FALLING = _powers(_BASE, _STRETCH), _powers(_BASE_INVERSE, _STRETCH)
+
+
 def text_blocks(texts: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts of about ``limit`` bytes.
@@ -98,13 +105,34 @@ def words(data: np.ndarray, offsets: np.ndarray, of: np.ndarray = SPACED,
     begins[cuts] = inside[cuts + 1]
     stops[cuts - 1] = inside[cuts]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    sums = np.zeros(n + 1, _U64)
-    np.cumsum((_FOLDED if fold_case else _LETTERS)[data] * _powers(_BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, n)[starts]
-                 + (ends - starts).astype(_U64))
+    hashes = _run_hashes(data, starts, ends, _FOLDED if fold_case else _LETTERS)
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def _run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Hash the runs of bytes from ``starts`` to ``ends`` (ascending and apart).
+
+    The running sum over all bytes is kept only where a run starts or ends, so
+    memory follows the number of runs, however long the text is.
+    """
+    before, after, scale = np.empty(len(starts), _U64), np.empty(len(starts), _U64), np.empty(len(starts), _U64)
+    total = np.zeros(1, _U64)
+    sums = np.empty(_STRETCH + 1, _U64)
+    for at in range(0, len(data), _STRETCH):
+        part = data[at:at + _STRETCH]
+        n = len(part)
+        sums[:1] = total
+        np.multiply(letters[part], _RISING[:n] * _U64(pow(_BASE, at, 1 << 64)), out=sums[1:n + 1])
+        np.cumsum(sums[:n + 1], out=sums[:n + 1])
+        total = sums[n:n + 1].copy()
+        a, b = np.searchsorted(starts, (at, at + n))
+        before[a:b] = sums[starts[a:b] - at]
+        scale[a:b] = _FALLING[starts[a:b] - at] * _U64(pow(_BASE_INVERSE, at, 1 << 64))
+        a, b = np.searchsorted(ends, (at, at + n), "right")
+        after[a:b] = sums[ends[a:b] - at]
+    return mix((after - before) * scale + (ends - starts).astype(_U64))
+
+
 _PLACES = mix(np.arange(1, 65, dtype=_U64)) | _U64(1)
 
 
