@@ -26,6 +26,8 @@ from eventflow.llm.tokens import ALPHANUMERIC, SPACED, mix, sequences, text_bloc
 
 #: Least number of words, and highest share of words in repeated three-word windows.
 MIN_WORDS, MOST_REPEATED = 50, 0.5
+#: Words that a language needs in the corpus to serve as a reference.
+MIN_REFERENCE = 1_000
 #: Character classes: white space, letters and digits, capitals, sentence marks, other signs.
 CLASSES = 5
 #: Distances beyond which a text is rejected, and words needed to compare common words.
@@ -112,15 +114,17 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def common_words(docs: DataFrame, most: int = 50) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """The hashes of the ``most`` commonest words of every language, and their shares of all its words.
 
-    Counted over all rows with a text; rows without ``lang`` count as one more language.
+    Counted over all rows with a text and ``lang``, or over all texts as one language if no row has ``lang``.
+    Languages of fewer than ``MIN_REFERENCE`` words are left out.
     """
     rows = docs.filter("text is not null").select(F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), "text")
     totals = saved(rows.mapInArrow(_word_counts, "lang string, word long, n long").groupBy("lang", "word")
                    .agg(F.sum("n").alias("n")), "word_counts")
     sizes = {r.lang: r.n for r in totals.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    sizes = {lang: n for lang, n in sizes.items() if n >= MIN_REFERENCE and (lang or len(sizes) == 1)}
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     found: dict[str, list] = {lang: [] for lang in sizes}
-    for r in totals.withColumn("rank", rank).filter(F.col("rank") <= most).collect():
+    for r in totals.filter(F.col("lang").isin([*sizes])).withColumn("rank", rank).filter(F.col("rank") <= most).collect():
         found[r.lang].append((r.word, r.n / sizes[r.lang]))
     return {lang: (np.array([w for w, _ in top], np.int64).view(np.uint64), np.array([s for _, s in top]))
             for lang, top in found.items()}
@@ -155,7 +159,7 @@ def _measure(shared):
                 yield pa.record_batch(columns | {
                     "classes": pa.array(list(shares), pa.list_(pa.float64())),
                     "language": pa.array([languages[i] if languages else "" for i in nearest], pa.string()),
-                    "word_distance": pa.array(far[texts, nearest], pa.float64())})
+                    "word_distance": pa.array(far[texts, nearest], pa.float64(), mask=np.full(n, not languages))})
 
     return run
 
@@ -182,6 +186,7 @@ def judged(docs: DataFrame) -> DataFrame:
     - ``character_distance``, ``word_distance``: distance to the nearest language;
     - ``kept``: neither failed nor too far from every language.
 
+    Without a reference (see ``common_words``) the distances are null and only the counts decide.
     ``lang`` serves only to learn the common words of each language.  The typical
     share of each character class is its median over the texts nearest to that
     language, so a minority of odd texts does not move it.  A null text counts as
