@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.ids import content_id, short_id
-from eventflow.functions.time import from_millis
+from eventflow.functions.time import floor_millis, from_millis
 from eventflow.session import run_dir
+from eventflow.sinks.kept import KeptTable
 from eventflow.sinks.topic import json_messages, write_landed
 from eventflow.sources.tables import read_table
 
 # Label that stands for a missing colour in the colour-count table.
 NO_COLOUR = "没颜色"
-VOTE_WINDOW = "3 seconds"
+VOTE_WINDOW_MS = 3_000
+COPY = "id string, objtype int, createtime timestamp, color1 string, color2 string, license string"
 DETECTION_FIELDS = ["objtype", "createtime", "color1", "color2", "license"]
 
 
@@ -31,7 +33,7 @@ def colour_votes(detections: DataFrame) -> DataFrame:
     first = F.min_by(F.col("color1"), F.struct(
         "createtime", F.col("color1").isNotNull(), "color1", F.col("color2").isNotNull(),
         "color2", F.col("license").isNotNull(), "license"))
-    windows = (detections.groupBy("objtype", F.window(from_millis("createtime"), VOTE_WINDOW))
+    windows = (detections.groupBy("objtype", floor_millis(F.col("createtime"), VOTE_WINDOW_MS))
                          .agg(first.alias("color")))
     labelled = windows.select(F.coalesce("color", F.lit(NO_COLOUR)).alias("color"))
     return labelled.groupBy("color").agg(F.count(F.lit(1)).alias("votes"))
@@ -50,14 +52,17 @@ def upsert_counts(current: DataFrame, votes: DataFrame) -> DataFrame:
         F.coalesce(F.col("votes"), F.col("count")).cast("bigint").alias("count"))
 
 
-def colour_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Count detections by colour, one vote per type and 3 s window, upserted by colour."""
+def colour_counts_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Count detections by colour, one vote per type and 3 s window, and merge the counts into the colour table.
+
+    The colour table is at ``table``; it starts as the landed one.  Running the job
+    again leaves the same table.
+    """
+    colours = KeptTable(table or run_dir(spark, "colour_counts"), "id string, color string, count bigint", ["color"])
+    colours.start_with(read_table(spark, root, "color_counts"))
     detections = read_table(spark, root, "detections").select(*DETECTION_FIELDS)
-    current = read_table(spark, root, "color_counts")
-    table = upsert_counts(current, colour_votes(detections))
-    out = run_dir(spark, "colour_counts")
-    table.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    colours.merge(upsert_counts(colours.rows(spark), colour_votes(detections)))
+    return colours.rows(spark).select("id", "color", "count")
 
 
 COLOUR_COUNTS_UPSERT_SQL = """
@@ -95,12 +100,11 @@ def copy_rows(detections: DataFrame) -> DataFrame:
                               "color1", "color2", "license"))
 
 
-def detections_db_copy(spark: SparkSession, root: str) -> DataFrame:
-    """Copy detections to a target table keyed by replay-safe row ids."""
-    rows = copy_rows(read_table(spark, root, "detections").select(*DETECTION_FIELDS))
-    out = run_dir(spark, "detections_copy")
-    rows.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def detections_db_copy(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the detections into a target table keyed by replay-safe row ids; a second copy adds nothing."""
+    target = KeptTable(table or run_dir(spark, "detections_copy"), COPY, ["id"])
+    target.merge(copy_rows(read_table(spark, root, "detections").select(*DETECTION_FIELDS)))
+    return target.rows(spark)
 
 
 def detections_to_topic(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,8 @@ from eventflow.functions.time import from_millis, to_millis, utc_text
 from eventflow.operators.scan import running_scan
 from eventflow.operators.sessions import gap_sessions
 from eventflow.plans.common import BUCKET_MS, coded_messages, measurements, time_bucket
+from eventflow.session import run_dir
+from eventflow.sinks.kept import KeptTable
 from eventflow.sinks.tables import written
 
 _DISTINCT_CODED = "WITH m AS (SELECT DISTINCT * FROM measurements WHERE code IS NOT NULL)\n"
@@ -192,6 +194,48 @@ FROM a GROUP BY sec
 """
 
 
+LATE_AFTER_MS = 2_000
+PUBLISHED = "code string, window_start timestamp, total bigint, n bigint"
+
+
+def window_corrections(messages: DataFrame) -> DataFrame:
+    """The 3-second windows that late messages change, with their sums before and after.
+
+    ``messages`` are distinct, with a code.  One pass sums each window without and
+    with the messages that arrived more than 2 seconds after their event time.
+    """
+    late = F.unix_micros("arrival_ts") - F.col("create_time") * 1_000 > LATE_AFTER_MS * 1_000
+    sums = messages.groupBy("code", F.window("t", "3 seconds").start.alias("window_start")).agg(
+        F.sum(F.when(~late, F.col("data"))).alias("published_total"), F.count_if(~late).alias("published_n"),
+        F.sum("data").alias("total"), F.count("*").alias("n"))
+    return sums.filter("n > published_n")
+
+
+def late_window_corrections(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Correct the published window sums once late messages are in; return the windows they change.
+
+    The sums of the messages in time are published at ``table`` unless they are
+    there already.  Only the changed windows are then replaced, so a second run
+    leaves the table as it is.
+    """
+    messages = _keyed(spark, root, "data", "arrival_ts")
+    published = KeptTable(table or run_dir(spark, "published_windows"), PUBLISHED, ["code", "window_start"])
+    in_time = F.unix_micros("arrival_ts") - F.col("create_time") * 1_000 <= LATE_AFTER_MS * 1_000
+    published.start_with(_window_totals(messages.filter(in_time), "3 seconds").drop("window_end"))
+    changed = written(window_corrections(messages), "window_corrections")
+    published.merge(changed.select("code", "window_start", "total", "n"))
+    return changed
+
+
+LATE_WINDOW_CORRECTIONS_SQL = _DISTINCT_CODED + """
+, w AS (SELECT code, epoch_ms((create_time // 3000) * 3000) AS window_start, data,
+          epoch_us(arrival_ts) - create_time * 1000 > 2000000 AS late FROM m)
+SELECT code, window_start, (sum(data) FILTER (WHERE NOT late))::BIGINT AS published_total,
+       count(*) FILTER (WHERE NOT late) AS published_n, sum(data)::BIGINT AS total, count(*) AS n
+FROM w GROUP BY code, window_start HAVING bool_or(late)
+"""
+
+
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and event-time hour: messages, late messages and the largest lateness."""
     df = (measurements(spark, root, ["msg_id", "source", "create_time", "arrival_ts"])

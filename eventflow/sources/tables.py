@@ -31,6 +31,9 @@ SCHEMAS = {
     "trades": "trade_id bigint, customer_id bigint, ts timestamp, payload string",
     "sightings": "id string, name string, catchtime bigint",
     "watch_list": "id string, name string, listed_ts timestamp, reason string",
+    "car_readings": "reading_id bigint, car_id bigint, ts timestamp, speed float, arrival_ts timestamp",
+    "detection_feed": "detection_id bigint, objtype int, createtime bigint, color1 string, color2 string, "
+                      "arrival_ts timestamp",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 

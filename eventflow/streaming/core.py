@@ -140,16 +140,6 @@ def run_available(writer: DataStreamWriter, where: StreamFolders,
     return query
 
 
-def observed(query: StreamingQuery, name: str) -> list[dict]:
-    """Observed metrics named ``name`` of every batch the query's last run made."""
-    found = []
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(name)
-        if metrics is not None:
-            found.append({"batch_id": progress.batchId, **metrics.asDict()})
-    return found
-
-
 def sink_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table a file sink wrote at ``path``; empty (with ``schema``) before any batch."""
     if not _exists(spark, path):

@@ -13,8 +13,9 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
 
+from eventflow.sources.ride_archive import parse_rides
 from eventflow.sources.tables import SCHEMAS
 from eventflow.sources.topic import decode
 from eventflow.streaming.core import StreamFolders, file_stream, folders, run_available, sink_table
@@ -46,6 +47,10 @@ def _typed(spark: SparkSession, paths: list[str], schema: StructType) -> DataFra
             cols.append(value.alias(field.name))
             if field.name in RIDE_REQUIRED:
                 ok = ok & value.isNotNull()
+            if field.name in have and isinstance(field.dataType, IntegralType) \
+                    and isinstance(rows.schema[field.name].dataType, NumericType):
+                # A number with a fraction is cut off by the cast, not refused.
+                ok = ok & (value.eqNullSafe(F.col(field.name)))
             elif field.name in have:
                 ok = ok & (value.isNotNull() | F.col(field.name).isNull())
         parts.append(rows.select(*cols, F.to_json(F.struct(*rows.columns)).alias("__raw"), ok.alias("__ok")))
@@ -91,6 +96,24 @@ def ride_log_ingest(spark: SparkSession, source: str, base: str | None = None,
             _table(spark, where.side("quarantine"), f"{schema}, stored_row string"))
 
 
+def ride_archive_ingest(spark: SparkSession, source: str, base: str | None = None,
+                        max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Land the rides of text archives (see ``sources.ride_archive``), plain or gzipped, as a typed event table.
+
+    Every line is landed once, repeats included; lines that don't fit the layout go
+    to the quarantine with their text.  Returns (events, quarantine).
+    """
+    where = folders(spark, "ride_archive_ingest", base)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for rows, path in zip(parse_rides(batch), (where.output, where.side("quarantine")), strict=True):
+            rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    lines = file_stream(spark, source, "value string", fmt="text", max_files_per_trigger=max_files_per_trigger)
+    run_available(lines.writeStream.foreachBatch(write), where)
+    return _table(spark, where.output, SCHEMAS["ride_events"]), _table(spark, where.side("quarantine"), "value string")
+
+
 def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table written at ``path`` without its batch column; empty when none was."""
     jvm = spark.sparkContext._jvm

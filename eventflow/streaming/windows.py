@@ -1,31 +1,29 @@
-"""Event-time window aggregates over landed streams.
-
-Each job streams landed files, deduplicates redelivered rows inside the
-watermark, aggregates per key and event-time window, and appends every window
-exactly once, when the watermark closes it, to a Parquet sink whose commit log
-makes replays after a failure idempotent.  Calling a job again with the same
-``base`` folder resumes it from its checkpoint; with ``close=True`` the input
-counts as complete and every open window is emitted.
-
-State is bounded by the watermark: a window's partial aggregate lives until
-the watermark passes its end, and a message id is remembered only until the
-watermark passes its event time.  Spark pre-aggregates each micro-batch before
-the state shuffle, so a hot key costs one partial row per task, not one row
-per event.
+"""Event-time window aggregates over live feeds.
+
+The feeds are read slice by slice (see ``slices``): each message counts once,
+whatever the micro-batches, and a job called again with the same ``base`` folder
+resumes where it stopped.  A window is written once its time is over.  Messages
+that come later than that are dropped and counted, or correct the window they
+belong to, as each job says.  Spark combines rows before it shuffles them, so a
+busy key costs one partial sum per task.
+
+``popular_places_stream`` aggregates overlapping windows in Spark's own state store
+instead, with a watermark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.geo import CITY_GRID, cell_center_lat, cell_center_lon, grid_cell
-from eventflow.functions.time import from_millis
+from eventflow.functions.time import floor_millis, from_millis
 from eventflow.plans.rides import POPULAR_MIN, cleanse
+from eventflow.sinks.kept import KeptTable
 from eventflow.sources.tables import SCHEMAS
-from eventflow.streaming.core import (StreamFolders, close_input, file_stream, folders,
-                                      mark_closed, observed, require_open, run_available, sink_table,
-                                      with_watermark)
+from eventflow.streaming.core import (StreamFolders, close_input, file_stream, folders, mark_closed, require_open,
+                                      run_available, sink_table, with_watermark)
+from eventflow.streaming.slices import CLOCK, Feed, Span, run_slices, written_rows
 
 
 def _window_cols(key: str) -> list:
@@ -45,135 +43,108 @@ def _finish(spark: SparkSession, where: StreamFolders, start, close: bool):
 
 # --- wiki edits ---------------------------------------------------------------
 
-def edit_volume_stream(spark: SparkSession, source: str, base: str | None = None,
-                       close: bool = False, lateness: str = "1 minute",
+def edit_volume_stream(spark: SparkSession, source: str, base: str | None = None, close: bool = False,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-user byte sums over 5-second windows of the wiki change feed, as a stream.
+    """Per-user byte sums over 5-second windows of the wiki change feed, read in time order.
 
-    Copies of an edit (same ``edit_id``) count once, also when they land in
-    different micro-batches or runs.  Returns the sink table.
+    Copies of an edit (same ``edit_id``) count once.  Returns the windows written so far.
     """
     where = folders(spark, "edit_volume_stream", base)
-    edits = (file_stream(spark, source, SCHEMAS["edits"], max_files_per_trigger=max_files_per_trigger)
-             .select("edit_id", F.col("ts").alias("t"), "user", "byte_diff"))
-    stream = with_watermark(edits, where, "t", lateness).dropDuplicatesWithinWatermark(["edit_id"])
-    sums = (stream.groupBy("user", F.window("t", "5 seconds").alias("w"))
-                  .agg(F.sum("byte_diff").cast("bigint").alias("bytes"),
-                       F.count(F.lit(1)).alias("n"))
-                  .select(*_window_cols("user"), "bytes", "n"))
 
-    def start():
-        return run_available(sums.writeStream.outputMode("append").format("parquet")
-                             .option("path", where.output), where)
+    def step(rows: DataFrame, span: Span) -> tuple[DataFrame, None]:
+        sums = rows.groupBy("user", F.window("ts", "5 seconds").alias("w")).agg(
+            F.sum("byte_diff").alias("bytes"), F.count("*").alias("n"))
+        return sums.select(*_window_cols("user"), "bytes", "n"), None
 
-    _finish(spark, where, start, close)
-    return sink_table(spark, where.output, sums.schema)
+    rows = file_stream(spark, source, SCHEMAS["edits"], max_files_per_trigger=max_files_per_trigger) \
+        .select("edit_id", "ts", "user", "byte_diff")
+    run_slices(rows, where, Feed(F.unix_micros("ts"), ["edit_id"], align_ms=5_000), step, close)
+    return written_rows(spark, where, "user string, window_start timestamp, window_end timestamp, bytes bigint, n bigint")
 
 
 # --- measurements -------------------------------------------------------------
 
-def _measurement_stream(spark: SparkSession, source: str,
-                        max_files_per_trigger: int | None) -> DataFrame:
-    return (file_stream(spark, source, SCHEMAS["measurements"],
-                        max_files_per_trigger=max_files_per_trigger)
-            .withColumn("t", from_millis("create_time")))
+WINDOW_MS = 3_000
+SUMS = "code string, window_start timestamp, window_end timestamp, total bigint"
+
+
+def window_over(size_ms: int, wait_ms: int = 0) -> Column:
+    """When the window of ``size_ms`` that holds ``create_time`` is over and ``wait_ms`` have passed, in microseconds."""
+    return (floor_millis(F.col("create_time"), size_ms) + size_ms + wait_ms) * 1_000
+
+
+def coded_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The measurement feed without messages that lack a code."""
+    rows = file_stream(spark, source, SCHEMAS["measurements"], max_files_per_trigger=max_files_per_trigger)
+    return rows.filter("code is not null")
+
+
+def by_arrival(**kwargs) -> Feed:
+    """The order of the measurement feed: by arrival, copies sharing the message id."""
+    return Feed(F.unix_micros("arrival_ts"), ["msg_id"], **kwargs)
 
 
-def tumbling_window_late(spark: SparkSession, source: str, base: str | None = None,
-                         close: bool = False, late_after_ms: int = 2_000,
-                         max_files_per_trigger: int | None = None) -> tuple[DataFrame, list[dict]]:
-    """3-second window sums per code, dropping and counting rows that arrive late.
+def tumbling_window_late(spark: SparkSession, source: str, base: str | None = None, close: bool = False,
+                         late_after_ms: int = 2_000, max_files_per_trigger: int | None = None
+                         ) -> tuple[DataFrame, DataFrame]:
+    """3-second window sums per code, dropping and counting messages that arrive late.
 
-    A row is late when it arrives more than ``late_after_ms`` after its event
-    time; late rows are counted per micro-batch (an observed metric) and left
-    out.  Returns the sink table and the late counts of this run's batches.
+    A message is late when it arrives more than ``late_after_ms`` after its event
+    time.  Returns the windows written so far, and how many late messages each
+    hour of event time has had (hour_start, late), however late they came.
     """
     where = folders(spark, "tumbling_window_late", base)
-    late = (F.unix_millis("arrival_ts") - F.col("create_time")) > F.lit(late_after_ms)
-    rows = (_measurement_stream(spark, source, max_files_per_trigger)
-            .filter(F.col("code").isNotNull())
-            .observe("late_rows", F.count(F.when(late, 1)).alias("late"),
-                     F.count(F.lit(1)).alias("seen"))
-            .filter(~late)
-            .select("msg_id", "code", "t", "data"))
-    # Kept rows are at most ``late_after_ms`` behind their arrival, so a
-    # watermark a little wider than that never drops one.
-    stream = with_watermark(rows, where, "t", f"{late_after_ms + 10_000} milliseconds")
-    sums = (stream.dropDuplicatesWithinWatermark(["msg_id"])
-                  .groupBy("code", F.window("t", "3 seconds").alias("w"))
-                  .agg(F.sum("data").alias("total"), F.count(F.lit(1)).alias("n"))
-                  .select(*_window_cols("code"), "total", "n"))
-
-    counts = []
+    dropped = KeptTable(where.side("late"), "hour_start timestamp, late bigint", ["hour_start"])
+    late = F.col(CLOCK) - F.col("create_time") * 1_000 > late_after_ms * 1_000
 
-    def start():
-        query = run_available(sums.writeStream.outputMode("append").format("parquet")
-                              .option("path", where.output), where)
-        counts.extend(observed(query, "late_rows"))
-        return query
+    def step(rows: DataFrame, span: Span) -> tuple[DataFrame, DataFrame]:
+        hours = rows.filter(late).groupBy(from_millis(floor_millis(F.col("create_time"), 3_600_000)).alias("hour_start")) \
+            .agg(F.count("*").alias("new"))
+        dropped.put(hours.join(dropped.rows(rows.sparkSession, span.number), "hour_start", "left")
+                    .select("hour_start", (F.col("new") + F.coalesce("late", F.lit(0))).alias("late")), span.number)
+        over = window_over(WINDOW_MS, late_after_ms) <= span.until
+        sums = rows.filter(~late & over).groupBy("code", F.window(from_millis("create_time"), f"{WINDOW_MS} milliseconds").alias("w")) \
+            .agg(F.sum("data").alias("total"), F.count("*").alias("n"))
+        return sums.select(*_window_cols("code"), "total", "n"), rows.filter(~late & ~over)
 
-    _finish(spark, where, start, close)
-    return sink_table(spark, where.output, sums.schema), counts
+    run_slices(coded_stream(spark, source, max_files_per_trigger), where, by_arrival(), step, close)
+    return written_rows(spark, where, f"{SUMS}, n bigint"), dropped.rows(spark)
 
 
-# Rules that decide which window sums a window-sum job writes.
+# Rules that decide which window sums a window-sum job keeps.
 SUM_RULES = {
     "even": lambda total: (total % 2) == 0,
     "above_50": lambda total: total > 50,
 }
 
 
-def window_sums(spark: SparkSession, source: str, base: str | None = None,
-                close: bool = False, rule: str = "even", lateness: str = "6 hours",
+def window_sums(spark: SparkSession, source: str, base: str | None = None, close: bool = False, rule: str = "even",
                 max_files_per_trigger: int | None = None, table: str | None = None) -> DataFrame:
-    """Per-code 3-second window sums that pass ``rule``, written once per window.
-
-    The job survives failures and restarts: the checkpoint holds the open
-    windows and the sink's commit log makes a replayed batch idempotent, so the
-    output is the same however often the job is stopped and resumed.  The rule
-    may change between runs (a stateless step after the aggregation); windows
-    closed before the change keep the old rule's verdict.
-
-    Windows are written to the Parquet sink in ``base``'s output folder, or,
-    with ``table``, appended batch by batch to the table at that path, each
-    batch replacing only its own earlier attempt.  ``lateness`` bounds how far
-    behind the newest event a message may still count.
-    """
-    where = folders(spark, "window_sums", base)
-    rows = (_measurement_stream(spark, source, max_files_per_trigger)
-            .filter(F.col("code").isNotNull())
-            .select("msg_id", "code", "t", "data"))
-    stream = with_watermark(rows, where, "t", lateness).dropDuplicatesWithinWatermark(["msg_id"])
-    sums = (stream.groupBy("code", F.window("t", "3 seconds").alias("w"))
-                  .agg(F.sum("data").alias("total"))
-                  .filter(F.col("total").isNotNull() & SUM_RULES[rule](F.col("total")))
-                  .select(*_window_cols("code"), "total"))
-
-    def start():
-        writer = sums.writeStream.outputMode("append")
-        if table:
-            writer = writer.foreachBatch(_batch_appender(table))
-        else:
-            writer = writer.format("parquet").option("path", where.output)
-        return run_available(writer, where)
+    """Per-code 3-second window sums that pass ``rule``, in a table that is kept up to date.
 
-    _finish(spark, where, start, close)
-    if table:
-        return sink_table(spark, table, sums.schema.add("batch_id", "long")).drop("batch_id")
-    return sink_table(spark, where.output, sums.schema)
-
-
-def _batch_appender(path: str):
-    """A micro-batch writer appending to the table at ``path``, idempotent per batch.
-
-    Each batch lands in its own ``batch_id`` partition and a replayed batch
-    overwrites only that partition, so a retry never doubles rows.
+    A window enters the table once its time is over.  A message that arrives
+    later, however late, corrects its window.  The rule may change between runs:
+    windows that no message has changed since keep the old rule's verdict.  The
+    table is at ``table`` if given, else below ``base``.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id").parquet(path))
-    return write
+    where = folders(spark, "window_sums", base)
+    sums = KeptTable(table or where.side("sums"), f"{SUMS}, passes boolean", ["code", "window_start"])
+
+    def step(rows: DataFrame, span: Span) -> tuple[None, DataFrame]:
+        over = window_over(WINDOW_MS) <= span.until
+        new = rows.filter(over).groupBy("code", F.window(from_millis("create_time"), f"{WINDOW_MS} milliseconds").alias("w")) \
+            .agg(F.sum("data").alias("new")).select(*_window_cols("code"), "new").persist()
+        earliest = new.agg(F.min("window_start")).first()[0]
+        before = sums.rows(rows.sparkSession, span.number).filter(F.col("window_start") >= F.lit(earliest)) \
+            .select("code", "window_start", F.col("total").alias("old"))
+        total = F.coalesce(F.col("new") + F.col("old"), "new", "old")
+        changed = new.join(before, ["code", "window_start"], "left").withColumn("total", total)
+        sums.put(changed.withColumn("passes", F.coalesce(SUM_RULES[rule](F.col("total")), F.lit(False))), span.number)
+        new.unpersist()
+        return None, rows.filter(~over)
+
+    run_slices(coded_stream(spark, source, max_files_per_trigger), where, by_arrival(), step, close)
+    return sums.rows(spark).filter("passes").drop("passes")
 
 
 # --- taxi rides ---------------------------------------------------------------
