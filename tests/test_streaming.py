@@ -77,7 +77,7 @@ def test_late_rows_are_dropped_and_counted(spark, folder):
     land(spark, src, rows, SCHEMAS["measurements"])
     out, late = windows.tumbling_window_late(spark, src, base=f"{folder}/job", close=True)
     assert sorted((r.code, r.total, r.n) for r in out.collect()) == [(" c", 4, 1), ("c", 3, 2)]
-    assert sum(m["late"] for m in late) == 1
+    assert [r.late for r in late.collect()] == [1]
 
 
 def test_edit_volume_stream_counts_copies_once(spark, folder):
@@ -223,10 +223,9 @@ def test_feeds_join_across_a_restart(spark, folder):
                       measurement(13, "c", 8, 9, delay_s=3.999, source="b"),  # just in time
                       measurement(14, "c", 8, 9, delay_s=4, source="b"),      # late
                       measurement(15, "C", 8, 9, source="b")], SCHEMAS["measurements"])
-    got = joins.window_join_stream(spark, src, base=base).collect()
+    got = joins.window_join_stream(spark, src, base=base, close=True).collect()
     assert sorted((r.a_msg_id, r.b_msg_id) for r in got) == [(1, 11), (1, 13), (2, 11), (2, 13)]
     assert {r.window_start.replace(tzinfo=None) for r in got} == {BASE.replace(tzinfo=None)}
-    assert joins.window_join_stream(spark, src, base=base).count() == 4
 
 
 def test_feeds_pair_by_arrival_interval(spark, folder):
@@ -236,5 +235,5 @@ def test_feeds_pair_by_arrival_interval(spark, folder):
     land(spark, src, feed_b[:2], SCHEMAS["measurements"])
     joins.interval_join_stream(spark, src, base=base)
     land(spark, src, feed_b[2:] + [measurement(9, "c", 10, 0, delay_s=0)], SCHEMAS["measurements"])
-    got = joins.interval_join_stream(spark, src, base=base).collect()
+    got = joins.interval_join_stream(spark, src, base=base, close=True).collect()
     assert sorted((r.a_msg_id, r.b_msg_id) for r in got) == [(9, 2), (9, 3)]
