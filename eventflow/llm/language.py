@@ -16,14 +16,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.storage import by_value
+from eventflow.llm.storage import by_value, saved, tidy
 from eventflow.llm.tokens import text_blocks
 
 BUCKETS, SIZE = 1 << 15, 16
 UNKNOWN = "und"
+#: Bytes whose subwords are looked up together.
+STRETCH = 1 << 17
 
 _FOLD = np.full(256, 32, np.uint8)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
@@ -61,13 +63,28 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack(found)
 
 
+def _stretches(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The subwords of a block by stretches of ``STRETCH`` bytes, and where each text begins and ends in the stretch.
+
+    A stretch is hashed with the byte before and the three after it, so the cuts
+    change nothing and a long text needs no more memory than a short one.
+    """
+    for at in range(0, len(data), STRETCH):
+        first = max(0, at - 1)
+        part = data[first:at + STRETCH + 3]
+        found = subwords(part, np.clip(offsets - first, 0, len(part)))[:, at - first:at - first + STRETCH]
+        yield found, np.clip(offsets - at, 0, found.shape[1])
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for _, data, offsets in text_blocks(batch.column("text")):
-            found = subwords(data, offsets)
-            rows += [np.unique(found[:, a:b], return_counts=True)
-                     for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+                total = np.zeros(BUCKETS, np.int64)
+                for found, _ in _stretches(data[a:b], np.array([0, b - a])):
+                    total += np.bincount(found.ravel(), minlength=BUCKETS)
+                rows.append((np.flatnonzero(total), total[total > 0]))
         yield pa.record_batch({"label": batch.column("label"), "key": batch.column("key"),
                                "subwords": pa.array([r[0].astype(np.int32) for r in rows], pa.list_(pa.int32())),
                                "counts": pa.array([r[1].astype(np.float32) for r in rows], pa.list_(pa.float32()))})
@@ -114,39 +131,49 @@ def train(labels: list[str], ids: list[np.ndarray], counts: list[np.ndarray], ep
     return LanguageModel(languages, (table / heat).astype(np.float32), bias / heat, least)
 
 
-def fit(docs: DataFrame, sample: int = 2_000) -> LanguageModel:
-    """Train on about ``sample`` of the rows whose ``text`` and ``lang`` are not null.
+def fit(docs: DataFrame, per_language: int = 500) -> LanguageModel:
+    """Train on up to ``per_language`` distinct texts of each ``lang``, those with the lowest hashes.
 
-    Which rows depends on a hash of their texts.  Without labelled rows every
-    text is of unknown language.
+    So a rare language is learned like a common one, a text with many copies counts
+    once, and the bound holds at any size of the table.  Without any row that has
+    both ``text`` and ``lang``, every text is of unknown language.
     """
     labelled = docs.filter("text is not null and lang is not null") \
-        .select("text", F.col("lang").alias("label"), F.xxhash64("text").alias("key"))
-    rows = labelled.count()
-    share = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / max(1, rows)))
-    found = labelled.filter(share).limit(2 * sample) \
-        .mapInArrow(_features, "label string, key long, subwords array<int>, counts array<float>").toArrow().to_pandas()
+        .select("text", F.col("lang").cast("string").alias("label"), F.xxhash64("text").alias("key"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("key"))
+    chosen = saved(labelled.groupBy("label", "key").count().withColumn("rank", rank)
+                   .filter(F.col("rank") <= per_language).select("label", "key"), "language_sample")
+    found = labelled.join(F.broadcast(chosen), ["label", "key"]).groupBy("label", "key").agg(F.first("text").alias("text")) \
+        .mapInArrow(tidy(_features), "label string, key long, subwords array<int>, counts array<float>").toArrow().to_pandas()
     if found.empty:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 0.0)
     found = found.sort_values(["key", "label"])
     return train(found["label"].tolist(), found["subwords"].tolist(), found["counts"].tolist())
 
 
+def _scores(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The summed scores of each text's subwords, and whether it has any of the letters a to z."""
+    totals, letters = np.zeros((len(offsets) - 1, table.shape[1])), np.zeros(len(offsets) - 1, np.int64)
+    for i, (found, bounds) in enumerate(_stretches(data, offsets)):
+        sums = np.zeros((found.shape[1] + 1, table.shape[1]))
+        np.cumsum(table[found[0]] + table[found[1]], axis=0, out=sums[1:])
+        part = data[i * STRETCH:(i + 1) * STRETCH]
+        plain = np.r_[0, np.cumsum((_FOLD[part] >= 97) & (part < 128))]
+        totals += sums[bounds[1:]] - sums[bounds[:-1]]
+        letters += plain[bounds[1:]] - plain[bounds[:-1]]
+    return totals, letters > 0
+
+
 def _predictions(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pickle.loads(shared.value)
         for batch in batches:
             texts = batch.column("text")
             best, certainty = [], []
-            for first, data, offsets in text_blocks(texts, 1 << 20):
-                found = subwords(data, offsets)
-                sums = np.zeros((len(data) + 1, len(model.languages)))
-                np.cumsum(model.table[found[0]] + model.table[found[1]], axis=0, out=sums[1:])
+            for first, data, offsets in text_blocks(texts):
+                totals, lettered = _scores(data, offsets, model.table)
                 sizes = np.diff(offsets)
-                raw = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(1, 2 * sizes)[:, None]
-                chances = _softmax(raw + model.bias)
-                plain = np.r_[0, np.cumsum((_FOLD[data] >= 97) & (data < 128))]
-                lettered = plain[offsets[1:]] > plain[offsets[:-1]]
+                chances = _softmax(totals / np.maximum(1, 2 * sizes)[:, None] + model.bias)
                 for i in np.flatnonzero(~lettered):
                     lettered[i] = bool(sizes[i]) and bool(_LETTER.search(texts[first + int(i)].as_py()))
                 best += [model.languages[k] if ok else UNKNOWN
@@ -169,12 +196,12 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = by_value(docs.sparkSession, model)
     return docs.select("doc_id", "text").mapInArrow(
-        _predictions(shared), "doc_id long, lang_pred string, score double, accepted boolean")
+        tidy(_predictions(shared)), "doc_id long, lang_pred string, score double, accepted boolean")
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Drop the documents that the model rejects, each row by its own text."""
-    predict = _predictions(by_value(docs.sparkSession, model))
+    predict = tidy(_predictions(by_value(docs.sparkSession, model)))
 
     @F.arrow_udf("boolean")
     def accepted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
