@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.storage import by_value, numbered, saved
+from eventflow.llm.storage import by_value, numbered, saved, tidy
 from eventflow.llm.tokens import ALPHANUMERIC, text_blocks, words
 
 MATCHES = "doc_id long, n_words long, starts array<int>, ends array<int>, items array<string>"
@@ -195,7 +195,7 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 13,
     for k in range(parts):
         own = items.filter(part == k).toArrow()
         phrases = phrases_of(own["item_id"].to_pylist(), own["text"], length)
-        passes.append(texts.mapInArrow(_matches(by_value(spark, phrases)), MATCHES))
+        passes.append(texts.mapInArrow(tidy(_matches(by_value(spark, phrases))), MATCHES))
     if parts == 1:
         return passes[0]
     found = passes[0]

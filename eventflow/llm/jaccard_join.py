@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import connected_components
-from eventflow.llm.storage import numbered, saved
+from eventflow.llm.storage import numbered, saved, tidy
 from eventflow.llm.tokens import mix, shingle_sets, text_blocks
 
 #: Weight of the logarithm in DivideSkip's choice of how many lists to probe.
@@ -149,13 +149,16 @@ def _described(length: int):
         pending, total, seen = [], 0, set()
 
         def repeats():
-            values, counts = np.unique(np.concatenate(pending), return_counts=True)
-            often = counts >= 3
-            return pa.record_batch({"kind": pa.array(np.ones(often.sum(), np.int32)),
-                                    "a": pa.array(values[often].view(np.int64)),
-                                    "b": pa.array(counts[often].astype(np.int64)),
-                                    "c": pa.nulls(int(often.sum()), pa.int64()),
-                                    "bits": pa.nulls(int(often.sum()), pa.binary())})
+            every = np.concatenate(pending)
+            pending.clear()
+            every.sort()
+            # A value is met here once for each time it occurs beyond the second.
+            values, more = np.unique(every[2:][every[2:] == every[:-2]], return_counts=True)
+            return pa.record_batch({"kind": pa.array(np.ones(len(values), np.int32)),
+                                    "a": pa.array(values.view(np.int64)),
+                                    "b": pa.array(more.astype(np.int64) + 2),
+                                    "c": pa.nulls(len(values), pa.int64()),
+                                    "bits": pa.nulls(len(values), pa.binary())})
 
         for batch in batches:
             sizes, nodes, bits = [], [], []
@@ -327,7 +330,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
     spark = docs.sparkSession
     t = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    described = saved(texts.mapInArrow(_described(length), "kind int, a long, b long, c long, bits binary"),
+    described = saved(texts.mapInArrow(tidy(_described(length)), "kind int, a long, b long, c long, bits binary"),
                       "shingle_sets")
     rows = described.filter("kind = 0").selectExpr("a doc_id", "b n_shingles", "c node")
     top = described.filter("kind = 1").groupBy("a").agg(F.sum("b").alias("n")) \
@@ -337,16 +340,17 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
     common = spark.sparkContext.broadcast((tokens[order], -order))
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    postings = texts.mapInArrow(_postings(length, t, common, buckets),
+    postings = texts.mapInArrow(tidy(_postings(length, t, common, buckets)),
                                 "bucket int, shingles binary, nodes binary, places binary")
     found = saved(postings.groupBy("bucket")
                   .applyInArrow(_candidates(t, short_list), "a long, b long, sure boolean")
                   .groupBy("a", "b").agg(F.max("sure").alias("sure")), "candidate_pairs")
+    common.destroy()
     bitmaps = described.filter("kind = 0 and c is not null").groupBy("c") \
         .agg(F.first("b").alias("size"), F.first("bits").alias("bits"))
     pairs = found.filter("not sure") \
         .join(bitmaps.toDF("a", "size_a", "bits_a"), "a").join(bitmaps.toDF("b", "size_b", "bits_b"), "b") \
-        .mapInArrow(_allowed(t), "a long, b long")
+        .mapInArrow(tidy(_allowed(t)), "a long, b long")
     groups = connected_components(pairs.union(found.filter("sure").select("a", "b")))
 
     one_each = rows.filter("node is not null").groupBy("node") \
@@ -363,7 +367,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
                 F.greatest("block", "other").alias("right"), "node", "text")
     links = dealt.repartition("component", "left", "right") \
         .sortWithinPartitions("component", "left", "right") \
-        .mapInArrow(_linked(length, t), "a long, b long")
+        .mapInArrow(tidy(_linked(length, t)), "a long, b long")
     linked = connected_components(links)
 
     labelled = saved(rows.join(linked, "node", "left")

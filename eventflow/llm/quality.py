@@ -108,7 +108,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int
     """
     known = labels.filter(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
     share = min(1.0, sample / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(1_000_000 * share)) \
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 52)) < int((1 << 52) * share)) \
         .limit(2 * sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text") \
         .limit(2 * sample).mapInArrow(_counted, "label int, counts binary").toArrow().to_pandas()

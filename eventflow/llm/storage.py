@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,3 +36,21 @@ def numbered(df: DataFrame) -> DataFrame:
 def by_value(spark: SparkSession, value) -> Broadcast:
     """Broadcast ``value`` pickled with its classes; tasks read it with ``pickle.loads``."""
     return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run`` for ``mapInArrow``, handing freed memory back to the system when a task ends.
+
+    Python workers live on between tasks.  What an idle one still holds of its last
+    task would be missing to the executor's other work.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return task

@@ -197,7 +197,8 @@ def judged(docs: DataFrame) -> DataFrame:
     measured = saved(docs.select("doc_id", "text").mapInArrow(_measure(shared), _MEASURES)
                      .withColumn("base_failed", failed), "measured_texts")
     medians = [F.percentile_approx(F.col("classes")[i], 0.5, 1_000) for i in range(CLASSES)]
-    usual = measured.filter("not base_failed").groupBy("language").agg(F.array(*medians).alias("usual"))
+    usual = saved(measured.filter("not base_failed").groupBy("language").agg(F.array(*medians).alias("usual")),
+                  "usual_classes")
     far = (F.col("character_distance") > CHARACTER_LIMIT) \
         | ((F.col("n_words") >= WORDS_TO_COMPARE) & (F.col("word_distance") > WORD_LIMIT))
     return measured.join(usual, "language", "left") \

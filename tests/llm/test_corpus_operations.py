@@ -297,3 +297,25 @@ def test_conversations_read_back(spark):
     assert (got[1].loss_chars, got[1].loss_sha256) == (22, digest(b"b </turn> x### User: c").hexdigest())
     assert got[2].n_turns == 1 and got[2].turns_sha256 == digest(b"\n\n").hexdigest()
     assert chat.read_back(chat.formatted(df.limit(0))).collect() == []
+
+
+def test_rare_languages_are_learned_beside_a_text_with_many_copies(spark):
+    rng = random.Random(8)
+    rows = [(i, invented(rng, 40, "abcde"), "common", None) for i in range(60)]
+    rows += [(i, rows[0][1], "common", None) for i in range(100, 1_100)]
+    rows += [(i, invented(rng, 40, "vwxyz"), "rare", None) for i in range(2_000, 2_012)]
+    df = spark.createDataFrame(rows, DOCS)
+    model = language.fit(df, per_language=50)
+    assert model.languages == ["common", "rare"]
+    found = {r.doc_id: r.lang_pred for r in language.identified(df, model).collect()}
+    assert all(found[i] == lang for i, _, lang, _ in rows)
+
+
+def test_long_texts_are_scored_like_their_parts():
+    data = np.frombuffer(("Ähnlich ÉTÉ word. " * 30_000).encode(), np.uint8)
+    offsets = np.array([0, 7, 7, 300_001, len(data)])
+    table = np.random.default_rng(1).normal(size=(language.BUCKETS, 3))
+    whole = language.subwords(data, offsets)
+    sums = np.stack([(table[whole[0, a:b]] + table[whole[1, a:b]]).sum(axis=0) for a, b in zip(offsets[:-1], offsets[1:])])
+    totals, lettered = language._scores(data, offsets, table)
+    assert np.allclose(totals, sums) and lettered.tolist() == [True, False, True, True]
