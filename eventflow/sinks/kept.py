@@ -25,7 +25,7 @@ FULL_EVERY = 50
 FIRST = -1
 
 
-def _numbers(spark: SparkSession, pattern: str) -> list[int]:
+def batch_numbers(spark: SparkSession, pattern: str) -> list[int]:
     """The numbers N of the folders ``.../name=N/...`` that match ``pattern``."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
@@ -43,10 +43,10 @@ class KeptTable:
     def _folders(self, spark: SparkSession, before: int | None) -> tuple[int | None, list[int]]:
         """The latest number with the whole table, and the finished batches since, up to ``before``."""
         wanted = lambda found: [n for n in found if before is None or n < before]
-        whole = wanted(_numbers(spark, f"{self.path}/from=*/_whole"))
+        whole = wanted(batch_numbers(spark, f"{self.path}/from=*/_whole"))
         if not whole:
             return None, []
-        return whole[-1], wanted(_numbers(spark, f"{self.path}/from={whole[-1]}/batch=*/_SUCCESS"))
+        return whole[-1], wanted(batch_numbers(spark, f"{self.path}/from={whole[-1]}/batch=*/_SUCCESS"))
 
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows, or those that the batches numbered below ``before`` left."""

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.sinks.kept import _numbers
+from eventflow.sinks.kept import batch_numbers
 from eventflow.streaming.core import StreamFolders, mark_closed, require_open, run_available
 
 _START, _END = -(1 << 62), 1 << 62
@@ -117,7 +117,7 @@ def run_slices(rows: DataFrame, where: StreamFolders, feed: Feed, step: Step, cl
 
     run_available(rows.writeStream.foreachBatch(each), where)
     if close:
-        done = _numbers(spark, f"{where.side('frontier')}/batch=*/_SUCCESS")
+        done = batch_numbers(spark, f"{where.side('frontier')}/batch=*/_SUCCESS")
         if done:
             _apply(None, done[-1] + 1, where, feed, step, schema, spark)
         mark_closed(spark, where)
@@ -125,6 +125,6 @@ def run_slices(rows: DataFrame, where: StreamFolders, feed: Feed, step: Step, cl
 
 def written_rows(spark: SparkSession, where: StreamFolders, schema: str) -> DataFrame:
     """All rows that the job in ``where`` has written; none before its first slice."""
-    if not _numbers(spark, f"{where.output}/batch=*/_SUCCESS"):
+    if not batch_numbers(spark, f"{where.output}/batch=*/_SUCCESS"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(f"{schema}, batch int").parquet(where.output).drop("batch")
