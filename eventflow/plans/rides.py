@@ -5,17 +5,19 @@ end points of the ride.  Cleansing keeps events whose start and end points
 both lie in the city box.  Popular places count events per grid cell (START
 events by their start point, END events by their end point) in 15-minute
 windows sliding every 5 minutes.  A long ride is a START with no END within
-two hours.
+two hours.  Events of a ride are also paired into trips, which give the trip
+table, the hours in which taxis were occupied, and estimates of ride times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.geo import CITY_BOX, CITY_GRID, cell_center_lat, cell_center_lon, grid_cell, in_box
 from eventflow.functions.ids import content_id
-from eventflow.functions.time import to_millis
+from eventflow.functions.time import floor_millis, to_millis
+from eventflow.operators.scan import running_scan
 from eventflow.session import run_dir
 from eventflow.sinks.search_index import write_bulk_requests
 from eventflow.sinks.tables import written
@@ -23,6 +25,7 @@ from eventflow.sources.tables import read_table
 
 POPULAR_MIN = 20
 LONG_RIDE = "2 hours"
+HOUR_MS = 3_600_000
 
 _CLEAN_SQL = """
 WITH c AS (SELECT * FROM ride_events
@@ -50,19 +53,21 @@ RIDE_CLEANSING_SQL = _CLEAN_SQL + "SELECT * FROM c"
 TRIP_DETAILS = ("taxi_id", "driver_id", "passenger_cnt", "start_lon", "start_lat", "end_lon", "end_lat")
 
 
-def ride_trips(spark: SparkSession, root: str) -> DataFrame:
-    """One row per ride with its start, end and duration; details come from START, or else from END.
+def _of(is_start: bool, name: str) -> Column:
+    """Within a ride's group, the value of ``name`` in its START or END event.
 
     Copies of an event are equal in every column, so the smallest value of a
     column is that event's value.
     """
-    def of(is_start: bool, name: str):
-        return F.min(F.when(F.col("is_start") == is_start, F.col(name)))
+    return F.min(F.when(F.col("is_start") == is_start, F.col(name)))
+
 
+def ride_trips(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ride with its start, end and duration; details come from START, or else from END."""
     has_start = F.max(F.col("is_start"))
-    details = [F.when(has_start, of(True, name)).otherwise(of(False, name)).alias(name) for name in TRIP_DETAILS]
+    details = [F.when(has_start, _of(True, name)).otherwise(_of(False, name)).alias(name) for name in TRIP_DETAILS]
     trips = read_table(spark, root, "ride_events").groupBy("ride_id").agg(
-        of(True, "event_ts").alias("start_ts"), of(False, "event_ts").alias("end_ts"), *details)
+        _of(True, "event_ts").alias("start_ts"), _of(False, "event_ts").alias("end_ts"), *details)
     return written(trips.select("ride_id", "taxi_id", "driver_id", "passenger_cnt", "start_ts", "end_ts",
                                 (to_millis("end_ts") - to_millis("start_ts")).alias("duration_ms"),
                                 "start_lon", "start_lat", "end_lon", "end_lat"), "ride_trips")
@@ -81,6 +86,102 @@ FROM trips
 """
 
 
+def occupied_hours(rides: DataFrame) -> DataFrame:
+    """Milliseconds of each epoch-aligned hour in which a taxi was on a ride, and the rides in it.
+
+    Every ride is cut at the full hours, so a busy taxi's rides are spread over
+    tasks by hour.  In ride order, a part adds only the time after the latest
+    end of the parts before it, so overlapping rides count once.
+    """
+    trips = rides.groupBy("ride_id").agg(_of(True, "taxi_id").alias("taxi_id"),
+                                         _of(True, "event_ts").alias("start_ts"),
+                                         _of(False, "event_ts").alias("end_ts")) \
+        .filter("end_ts > start_ts") \
+        .select("ride_id", "taxi_id", to_millis("start_ts").alias("start"), to_millis("end_ts").alias("end"))
+    hours = F.sequence(floor_millis(F.col("start"), HOUR_MS), F.col("end") - 1, F.lit(HOUR_MS).cast("long"))
+    parts = trips.withColumn("hour", F.explode(hours)) \
+        .withColumn("start", F.greatest("start", "hour")) \
+        .withColumn("end", F.least("end", F.col("hour") + HOUR_MS))
+    before = Window.partitionBy("taxi_id", "hour").orderBy("start", "end", "ride_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.max("end").over(before)))
+    return parts.withColumn("fresh", fresh).groupBy("taxi_id", "hour") \
+        .agg(F.sum("fresh").alias("occupied_ms"), F.count(F.lit(1)).alias("rides")) \
+        .select("taxi_id", F.timestamp_millis("hour").alias("hour_start"), "occupied_ms", "rides")
+
+
+def taxi_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """For each taxi and hour, how long it was on a ride."""
+    return occupied_hours(read_table(spark, root, "ride_events"))
+
+
+# Joins overlapping rides of a taxi into busy stretches first and cuts those at the hours.
+TAXI_OCCUPANCY_SQL = """
+WITH e AS (SELECT DISTINCT ride_id, is_start, event_ts, taxi_id FROM ride_events)
+, r AS (SELECT s.taxi_id, s.ride_id, epoch_ms(s.event_ts) AS a, epoch_ms(f.event_ts) AS b
+        FROM e s JOIN e f ON s.ride_id = f.ride_id AND s.is_start AND NOT f.is_start AND f.event_ts > s.event_ts)
+, g AS (SELECT *, coalesce(a > max(b) OVER (PARTITION BY taxi_id ORDER BY a, b, ride_id
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens FROM r)
+, i AS (SELECT *, sum(opens::INT) OVER (PARTITION BY taxi_id ORDER BY a, b, ride_id ROWS UNBOUNDED PRECEDING) AS k
+        FROM g)
+, busy AS (SELECT taxi_id, min(a) AS a, max(b) AS b FROM i GROUP BY taxi_id, k)
+, t AS (SELECT taxi_id, a, b, unnest(range(a // 3600000, (b - 1) // 3600000 + 1)) * 3600000 AS h FROM busy)
+, n AS (SELECT taxi_id, unnest(range(a // 3600000, (b - 1) // 3600000 + 1)) * 3600000 AS h FROM r)
+, per_hour AS (SELECT taxi_id, h, sum(least(b, h + 3600000) - greatest(a, h)) AS occupied_ms FROM t GROUP BY taxi_id, h)
+, counted AS (SELECT taxi_id, h, count(*) AS rides FROM n GROUP BY taxi_id, h)
+SELECT taxi_id, epoch_ms(h) AS hour_start, occupied_ms, rides FROM per_hour JOIN counted USING (taxi_id, h)
+"""
+
+
+def time_estimates(rides: DataFrame) -> DataFrame:
+    """Each cleansed ride with the mean duration of the rides that had gone the same way before it.
+
+    A ride is two moments of its pair of cells: its start asks for the totals
+    so far, its end adds to them.  At equal times starts come first, so only
+    rides that ended strictly earlier count.  A busy pair of cells is split
+    over tasks by hour.
+    """
+    places = ("start_lon", "start_lat", "end_lon", "end_lat")
+    trips = cleanse(rides.groupBy("ride_id").agg(
+        _of(True, "event_ts").alias("start_ts"), _of(False, "event_ts").alias("end_ts"),
+        *[_of(True, name).alias(name) for name in places]))
+    took = F.when(F.col("end_ts") >= F.col("start_ts"), to_millis("end_ts") - to_millis("start_ts"))
+    asks = F.struct(F.col("start_ts").alias("at"), F.lit(0).alias("ended"), F.lit(None).cast("long").alias("adds"))
+    adds = F.struct(F.col("end_ts").alias("at"), F.lit(1).alias("ended"), F.col("duration_ms").alias("adds"))
+    moments = trips.select("ride_id", "start_ts", "end_ts",
+                           grid_cell(F.col("start_lon"), F.col("start_lat")).cast("int").alias("start_cell"),
+                           grid_cell(F.col("end_lon"), F.col("end_lat")).cast("int").alias("end_cell"),
+                           took.alias("duration_ms")) \
+        .withColumn("moment", F.explode(F.when(F.col("duration_ms").isNull(), F.array(asks))
+                                         .otherwise(F.array(asks, adds)))) \
+        .select("ride_id", "start_cell", "end_cell", "duration_ms", "moment.*")
+    hour = F.floor(to_millis("at") / F.lit(HOUR_MS))
+    totals = running_scan(moments, ["start_cell", "end_cell"], ["at", "ended", "ride_id"], hour, seq=None,
+                          sums={"n": "ended", "total": "adds"})
+    return totals.filter("ended = 0").select("ride_id", "start_cell", "end_cell", "duration_ms", "n",
+                                             F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("estimate_ms"))
+
+
+def ride_time_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and true duration of each ride that starts and ends inside the city box."""
+    return time_estimates(read_table(spark, root, "ride_events"))
+
+
+RIDE_TIME_ESTIMATES_SQL = _CLEAN_SQL + """
+, s AS (SELECT DISTINCT ride_id, event_ts AS start_ts,
+          (floor((start_lon::DOUBLE + 74.05) / 0.0025) + 140 * floor((40.90 - start_lat::DOUBLE) / 0.0025))::INT AS start_cell,
+          (floor((end_lon::DOUBLE + 74.05) / 0.0025) + 140 * floor((40.90 - end_lat::DOUBLE) / 0.0025))::INT AS end_cell
+        FROM c WHERE is_start)
+, f AS (SELECT DISTINCT ride_id, event_ts AS end_ts FROM ride_events WHERE NOT is_start)
+, r AS (SELECT s.*, end_ts, CASE WHEN end_ts >= start_ts THEN epoch_ms(end_ts) - epoch_ms(start_ts) END AS duration_ms
+        FROM s LEFT JOIN f USING (ride_id))
+SELECT r.ride_id, r.start_cell, r.end_cell, r.duration_ms, count(p.ride_id) AS n, avg(p.duration_ms) AS estimate_ms
+FROM r LEFT JOIN r p ON p.start_cell = r.start_cell AND p.end_cell = r.end_cell
+                    AND p.duration_ms IS NOT NULL AND p.end_ts < r.start_ts
+GROUP BY ALL
+"""
+
+
 def popular_cells(rides: DataFrame) -> DataFrame:
     """Counts per (cell, is_start, sliding window) with at least 20 events."""
     cell = F.when(F.col("is_start"), grid_cell(F.col("start_lon"), F.col("start_lat"), CITY_GRID)) \

@@ -1,4 +1,4 @@
-"""Trades enriched with the customer version valid at the trade time (as-of join)."""
+"""Customer versions: trades enriched with the one valid at the trade time, and the history table."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.joins import asof_join
+from eventflow.operators.scan import running_scan
+from eventflow.sinks.tables import written
 from eventflow.sources.tables import read_table
 
 # Seconds per bucket when a busy customer's history is split over tasks.
@@ -46,3 +48,30 @@ FROM trades t LEFT JOIN LATERAL (
   WHERE u.customer_id = t.customer_id AND u.ts <= t.ts
   ORDER BY u.ts DESC, u.payload DESC NULLS LAST LIMIT 1) v ON true
 """
+
+
+def valid_periods(versions: DataFrame) -> DataFrame:
+    """Each version of a customer with the period from its own time to the next version's.
+
+    Among versions with equal times only the greatest payload is ever valid (a
+    null payload is the lowest).  Read from the latest version back, the next
+    time is the smallest one met so far; a busy customer is split by hour.
+    """
+    valid = versions.withColumn("hour", _hour_bucket(F.col("ts"))).repartition("customer_id", "hour") \
+        .groupBy("customer_id", "hour", "ts").agg(F.max("payload").alias("payload")) \
+        .withColumn("back", -F.unix_micros("ts"))
+    followed = running_scan(valid, ["customer_id"], ["back"], -F.col("hour"), seq=None,
+                            maxes_before={"next": "back"})
+    return followed.select("customer_id", F.col("ts").alias("valid_from"),
+                           F.timestamp_micros(-F.col("next")).alias("valid_to"), "payload")
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history table of customers: every version with the period in which it was valid."""
+    return written(valid_periods(read_table(spark, root, "customer_updates")), "customer_history")
+
+
+CUSTOMER_HISTORY_SQL = """
+WITH v AS (SELECT customer_id, ts, max(payload) AS payload FROM customer_updates GROUP BY customer_id, ts)
+SELECT customer_id, ts AS valid_from, lead(ts) OVER (PARTITION BY customer_id ORDER BY ts) AS valid_to, payload FROM v
+"""

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from eventflow.plans import (cars, detections, documents, enrichment, footfall, measurements, racks, rides,
-                             sensor_patterns)
+                             sensor_patterns, trades)
 from eventflow.sources.car_log import VALID_LINE
 from tests.helpers import table_root
 
@@ -135,6 +135,54 @@ def test_ride_cleansing_box_edges(spark):
     assert sorted(r.ride_id for r in got.collect()) == [1, 2]
 
 
+def _at(r, name):
+    return int(r[name].replace(tzinfo=UTC).timestamp() * 1000) - T0
+
+
+def test_taxi_occupancy_counts_overlaps_once_and_cuts_at_hours(spark):
+    minute = 60_000
+    taxi_7 = {1: (530, 550), 2: (545, 560),  # overlap across 9:00
+              3: (600, 720),  # two full hours
+              4: (610, 620),  # inside ride 3
+              5: (800, 800), 6: (900, 890)}  # never occupy it
+    rows = [(*_ride(k, is_start, T0 + at * minute)[:8], 7 if is_start else 8, k, ARRIVED)
+            for k, span in taxi_7.items() for is_start, at in zip((True, False), span)]
+    rows += rows[:3] + [_ride(9, True, T0), _ride(10, False, T0)]
+    got = rides.taxi_occupancy(spark, table_root(spark, {"ride_events": rows})).collect()
+    assert sorted((r.taxi_id, _at(r, "hour_start") // minute, r.occupied_ms // minute, r.rides) for r in got) == [
+        (7, 480, 10, 1), (7, 540, 20, 2), (7, 600, 60, 2), (7, 660, 60, 1)]
+
+
+def test_ride_time_estimates_use_rides_ended_strictly_before(spark):
+    spans = {1: (0, 100), 2: (10, 210), 3: (100, 150), 4: (101, None), 5: (8_000_000, 7_000_000),
+             6: (8_000_001, 8_000_001)}  # hours later; ride 5 ends before it starts
+    rows = [_ride(k, is_start, T0 + at) for k, span in spans.items()
+            for is_start, at in zip((True, False), span) if at is not None]
+    rows += [rows[0], rows[1], _ride(7, True, T0 + 9_000_000, lat=40.8), _ride(8, True, T0, lon=0.0)]
+    got = rides.ride_time_estimates(spark, table_root(spark, {"ride_events": rows})).collect()
+    assert sorted((r.ride_id, r.duration_ms, r.n, r.estimate_ms) for r in got) == [
+        (1, 100, 0, None), (2, 200, 0, None), (3, 50, 0, None), (4, None, 1, 100.0),
+        (5, None, 3, 350 / 3), (6, 0, 3, 350 / 3), (7, None, 0, None)]
+
+
+def test_customer_history_joins_to_the_versions_of_the_trades(spark, small_root, odd_root):
+    day = dt.timedelta(days=1)
+    updates = [(1, ARRIVED + day, "b"), (1, ARRIVED, "a"), (1, ARRIVED, None), (1, ARRIVED, "Z"),
+               (1, ARRIVED + 2 * day, "b"), (2, ARRIVED, None)]
+    got = trades.customer_history(spark, table_root(spark, {"customer_updates": updates})).collect()
+    day_ms = 86_400_000
+    assert sorted((r.customer_id, _at(r, "valid_from"), r.valid_to and _at(r, "valid_to"), r.payload) for r in got) == [
+        (1, 0, day_ms, "a"), (1, day_ms, 2 * day_ms, "b"), (1, 2 * day_ms, None, "b"), (2, 0, None, None)]
+    for root in (small_root, odd_root):
+        trades.customer_history(spark, root).createOrReplaceTempView("history")
+        trades.read_table(spark, root, "trades").createOrReplaceTempView("all_trades")
+        joined = spark.sql("""SELECT trade_id, t.customer_id, ts, valid_from, h.payload
+            FROM all_trades t LEFT JOIN history h ON t.customer_id = h.customer_id
+              AND valid_from <= ts AND (valid_to IS NULL OR ts < valid_to)""")
+        expected = trades.asof_trade_join(spark, root)
+        assert joined.exceptAll(expected).isEmpty() and expected.exceptAll(joined).isEmpty()
+
+
 def test_colour_upsert_keeps_ids(spark):
     current = [("a" * 32, "red", 5), ("b" * 32, "green", 9)]
     det = [(1, T0, "red", None, "P1"), (1, T0 + 1, "red", None, "P2"),

@@ -25,10 +25,11 @@ JOBS = [
     (enrichment, ["enrich_then_count", "ordered_async_lookup", "unordered_async_lookup"]),
     (racks, ["rack_hot_readings", "rack_temperature_warnings", "rack_temperature_alerts"]),
     (footfall, ["zone_imbalance", "zone_imbalance_repeats"]),
-    (rides, ["ride_cleansing", "ride_trips", "popular_places", "long_rides"]),
+    (rides, ["ride_cleansing", "ride_trips", "taxi_occupancy", "ride_time_estimates",
+             "popular_places", "long_rides"]),
     (cars, ["car_log_parse", "driving_sessions", "driving_segments"]),
     (edits, ["edit_volume"]),
-    (trades, ["asof_trade_join"]),
+    (trades, ["asof_trade_join", "customer_history"]),
     (sightings, ["watch_list_match"]),
     (documents, ["word_count", "word_count_running"]),
     (detections, ["colour_counts_upsert", "object_counts_from_db", "detections_to_topic"]),
