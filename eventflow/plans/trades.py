@@ -57,11 +57,11 @@ def valid_periods(versions: DataFrame) -> DataFrame:
     null payload is the lowest).  Read from the latest version back, the next
     time is the smallest one met so far; a busy customer is split by hour.
     """
-    valid = versions.withColumn("hour", _hour_bucket(F.col("ts"))).repartition("customer_id", "hour") \
-        .groupBy("customer_id", "hour", "ts").agg(F.max("payload").alias("payload")) \
+    valid = versions.withColumn("hours_back", -_hour_bucket(F.col("ts"))).repartition("customer_id", "hours_back") \
+        .groupBy("customer_id", "hours_back", "ts").agg(F.max("payload").alias("payload")) \
         .withColumn("back", -F.unix_micros("ts"))
-    followed = running_scan(valid, ["customer_id"], ["back"], -F.col("hour"), seq=None,
-                            maxes_before={"next": "back"})
+    followed = running_scan(valid, ["customer_id"], ["back"], F.col("hours_back"), seq=None,
+                            maxes_before={"next": "back"}, in_place=True)
     return followed.select("customer_id", F.col("ts").alias("valid_from"),
                            F.timestamp_micros(-F.col("next")).alias("valid_to"), "payload")
 
