@@ -41,8 +41,8 @@ def land_telemetry(lines: DataFrame, out: str) -> tuple[str, str]:
     """Parse lines and write the typed table and the quarantine under ``out``."""
     valid, quarantine = parse_car_log(lines)
     typed_path, bad_path = f"{out}/telemetry", f"{out}/quarantine"
-    valid.select(*TELEMETRY_COLUMNS).write.mode("overwrite").parquet(typed_path)
-    quarantine.write.mode("overwrite").parquet(bad_path)
+    valid.select(*TELEMETRY_COLUMNS).write.parquet(typed_path)
+    quarantine.write.parquet(bad_path)
     return typed_path, bad_path
 
 

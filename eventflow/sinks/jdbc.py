@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,9 +32,11 @@ def merge(df: DataFrame, url: str, target: str, keys: Sequence[str], run_stateme
     """Merge ``df`` into ``target`` by ``keys``: parallel staging write, then one MERGE.
 
     ``run_statement(sql)`` executes a statement on the database (a caller's
-    connection); the staging table is rewritten on every call, so a replayed
-    batch merges the same rows again and leaves the same table.
+    connection).  Each call stages its rows in a table of its own and drops that
+    table after the merge; a replayed batch merges the same rows again and leaves
+    the same table.
     """
-    staging = f"{target}_staging"
-    df.write.jdbc(url, staging, mode="overwrite", properties=dict(properties or {}))
+    staging = f"{target}_{uuid.uuid4().hex[:12]}"
+    df.write.jdbc(url, staging, mode="error", properties=dict(properties or {}))
     run_statement(merge_statement(target, staging, keys, df.columns))
+    run_statement(f"DROP TABLE {staging}")

@@ -22,5 +22,5 @@ def bulk_lines(docs: DataFrame, index: str, id_col: str = "id") -> DataFrame:
 
 
 def write_bulk_requests(docs: DataFrame, path: str, index: str, id_col: str = "id") -> None:
-    """Write the bulk request lines of ``docs`` as text files under ``path``."""
-    bulk_lines(docs, index, id_col).write.mode("overwrite").text(path)
+    """Write the bulk request lines of ``docs`` as text files under ``path``, a new folder."""
+    bulk_lines(docs, index, id_col).write.text(path)

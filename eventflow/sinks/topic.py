@@ -21,5 +21,5 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 
 
 def write_landed(messages: DataFrame, path: str) -> None:
-    """Land messages as text files, one message per line, for a file-fed topic."""
-    messages.select("value").write.mode("overwrite").text(path)
+    """Land messages as text files, one per line, in a new folder for a file-fed topic."""
+    messages.select("value").write.text(path)
