@@ -7,7 +7,8 @@ texts and never writes out all pairs of a group of copies:
 1. Documents with equal sets become one node of the link graph.
 2. Sorted with rare shingles first, the sets of two linked nodes must share a
    shingle among their first ``n - ceil(t * n) + 1``.  Only those go into
-   inverted lists.  From a short list, pairs become candidates unless the
+   inverted lists.  Rarity is counted over all documents, by hash, so the lists
+   stay short however many documents there are.  From a short list, pairs become candidates unless the
    positions in both sets or a comparison of bitmaps of the sets rule a link
    out; a long list ties its nodes together by a star instead.  Connected
    candidates form a group that no link leaves.
@@ -36,6 +37,8 @@ from eventflow.llm.tokens import mix, shingle_sets, text_blocks
 
 #: Weight of the logarithm in DivideSkip's choice of how many lists to probe.
 MU = 0.0085
+#: Counters of shingles stop at this value, and are added up in parts of this many.
+MOST, PART = 65_535, 1 << 17
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -142,23 +145,17 @@ def group_links(sets: list[np.ndarray], t: Fraction) -> Iterator[tuple[int, int]
                     yield other, seed
 
 
-def _described(length: int):
-    """Per document its size and node; per run of documents the shingles that several share."""
+def _described(length: int, counters: int):
+    """Per document its size and node; per task how often shingles occur, counted by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, total, seen = [], 0, set()
+        counts, pending, total, seen = np.zeros(counters, np.uint16), [], 0, set()
 
-        def repeats():
-            every = np.concatenate(pending)
+        def count():
+            at, n = np.unique((np.concatenate(pending) % np.uint64(counters)).astype(np.uint32),
+                              return_counts=True)
+            counts[at] = np.minimum(counts[at] + n, MOST)
             pending.clear()
-            every.sort()
-            # A value is met here once for each time it occurs beyond the second.
-            values, more = np.unique(every[2:][every[2:] == every[:-2]], return_counts=True)
-            return pa.record_batch({"kind": pa.array(np.ones(len(values), np.int32)),
-                                    "a": pa.array(values.view(np.int64)),
-                                    "b": pa.array(more.astype(np.int64) + 2),
-                                    "c": pa.nulls(len(values), pa.int64()),
-                                    "bits": pa.nulls(len(values), pa.binary())})
 
         for batch in batches:
             sizes, nodes, bits = [], [], []
@@ -171,25 +168,44 @@ def _described(length: int):
                         seen.add(nodes[-1])
                         pending.append(s)
                         total += len(s)
-                        if total > 4_000_000:
-                            yield repeats()
-                            pending, total, seen = [], 0, set()
+                        if total > 2_000_000:
+                            count()
+                            total, seen = 0, set()
             yield pa.record_batch({"kind": pa.array(np.zeros(len(sizes), np.int32)),
                                    "a": batch.column("doc_id").cast(pa.int64()),
                                    "b": pa.array(sizes, pa.int64()),
                                    "c": pa.array(nodes, pa.int64()),
                                    "bits": pa.array(bits, pa.binary())})
         if pending:
-            yield repeats()
+            count()
+        for first in range(0, counters, PART) if counts.any() else ():
+            packed = pa.compress(counts[first:first + PART].tobytes(), "zstd", asbytes=True)
+            yield pa.record_batch({"kind": pa.array([1], pa.int32()), "a": pa.array([first], pa.int64()),
+                                   "b": pa.nulls(1, pa.int64()), "c": pa.nulls(1, pa.int64()),
+                                   "bits": pa.array([packed], pa.binary())})
 
     return run
 
 
-def _postings(length: int, t: Fraction, frequent, buckets: int):
+def _added(counters: int):
+    """Add up what all tasks counted in one part of the counters."""
+
+    def run(table: pa.Table) -> pa.Table:
+        first = table["a"][0].as_py()
+        total = np.zeros(min(PART, counters - first), np.int64)
+        for packed in table["bits"]:
+            total += np.frombuffer(pa.decompress(packed.as_py(), 2 * len(total), "zstd"), np.uint16)
+        return pa.table({"a": [first], "bits": pa.array([np.minimum(total, MOST).astype(np.uint16).tobytes()],
+                                                        pa.binary())})
+
+    return run
+
+
+def _postings(length: int, t: Fraction, occurrences, buckets: int):
     """Inverted-list entries of each set's rarest shingles, packed by bucket of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, ranks = frequent.value
+        counts = occurrences.value
         seen, pending, total = set(), [], 0
 
         def packed():
@@ -217,15 +233,8 @@ def _postings(length: int, t: Fraction, frequent, buckets: int):
                         continue
                     seen.add(node)
                     wanted = len(s) - math.ceil(t * len(s)) + 1
-                    if len(tokens):
-                        at = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
-                        common = tokens[at] == s
-                        first = s[~common][:wanted]
-                        if len(first) < wanted:
-                            late = s[common][np.argsort(ranks[at[common]])]
-                            first = np.concatenate([first, late[:wanted - len(first)]])
-                    else:
-                        first = s[:wanted]
+                    often = counts[s % np.uint64(len(counts))]
+                    first = s[np.argsort(often, kind="stable")[:wanted]]
                     pending.append((first, node, len(s)))
                     total += len(first)
                 if total > 1_000_000:
@@ -312,7 +321,7 @@ def _only_likely(texts: DataFrame, members: DataFrame, words: int = 1 << 19) ->
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
-                      frequent: int = 1 << 19, short_list: int = 64,
+                      frequent: int = 1 << 22, short_list: int = 64,
                       group_shingles: int = 4_000_000) -> DataFrame:
     """Group documents that chains of similar documents connect.
 
@@ -322,22 +331,21 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
     included).  A null or blank text has no shingles, links with nothing and
     is its own component.  Repeated rows are repeated in the result.
 
-    The ``frequent`` shingles repeated most are collected (8 MB at the default)
-    to sort them behind all others; which they are changes the work, not the
-    result.  A group of candidates with more than ``group_shingles`` shingles
+    To tell rare shingles from frequent ones, their occurrences are added up in
+    ``frequent`` counters by hash (8 MB at the default); shingles that share a
+    counter change the work, not the result.  A group of candidates with more than ``group_shingles`` shingles
     is searched as pairs of blocks, each in its own task.
     """
     spark = docs.sparkSession
     t = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    described = saved(texts.mapInArrow(tidy(_described(length)), "kind int, a long, b long, c long, bits binary"),
+    described = saved(texts.mapInArrow(tidy(_described(length, frequent)), "kind int, a long, b long, c long, bits binary"),
                       "shingle_sets")
     rows = described.filter("kind = 0").selectExpr("a doc_id", "b n_shingles", "c node")
-    top = described.filter("kind = 1").groupBy("a").agg(F.sum("b").alias("n")) \
-        .orderBy(F.desc("n"), "a").limit(frequent).toArrow().to_pandas()
-    tokens = top["a"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(tokens)
-    common = spark.sparkContext.broadcast((tokens[order], -order))
+    parts = described.filter("kind = 1").select("a", "bits").groupBy("a") \
+        .applyInArrow(_added(frequent), "a long, bits binary").toArrow().sort_by("a")
+    counts = np.frombuffer(b"".join(parts["bits"].to_pylist()), np.uint16)
+    common = spark.sparkContext.broadcast(counts)
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     postings = texts.mapInArrow(tidy(_postings(length, t, common, buckets)),

@@ -109,3 +109,21 @@ def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_documents(docs).collect() == []
+
+
+def test_passages_that_many_unlike_documents_share_make_no_candidates(spark, monkeypatch):
+    # Each passage is in 12 documents, but a task sees it at most twice.
+    passages = [[f"p{k}w{i}" for i in range(30)] for k in range(2)]
+    rows = [(i, " ".join(passages[i % 2] + [f"d{i}w{j}" for j in range(40)])) for i in range(24)]
+    written = {}
+
+    def saved(df, name, keep=jaccard_join.saved):
+        table = keep(df, name)
+        written[name] = table.count()
+        return table
+
+    monkeypatch.setattr(jaccard_join, "saved", saved)
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 6), "doc_id long, text string")
+    got = jaccard_join.similar_documents(docs, short_list=4).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, i) for i in range(24)}
+    assert written["candidate_pairs"] == 0
