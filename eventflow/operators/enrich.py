@@ -13,9 +13,9 @@ happens.
 from __future__ import annotations
 
 import concurrent.futures as cf
-import itertools
 import sys
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -36,28 +36,38 @@ def _ship_by_value(*objs) -> None:
 
 def _results(values: list, lookup: Callable, pool: cf.ThreadPoolExecutor, in_flight: int,
              timeout_s: float) -> list:
-    """(position, answer) of every value in the order the calls end, each timed from its own start."""
-    began, out, running, rest = {}, [], {}, iter(enumerate(values))
-
-    def call(i, value):
-        began[i] = time.monotonic()
-        answer = lookup(value)
-        return answer, time.monotonic() - began[i]
-
-    while True:
-        for i, value in itertools.islice(rest, in_flight - len(running)):
-            running[pool.submit(call, i, value)] = i
-        if not running:
-            return out
-        done, _ = cf.wait(running, timeout=timeout_s / 4, return_when=cf.FIRST_COMPLETED)
-        for future in done:
-            answer, took = future.result()
+    """(position, answer) of every value in the order the calls end, each timed from its own start.
+
+    Each thread takes one value after another, so a call costs no hand-over between threads.
+    """
+    began, out, rest = {}, [], deque(enumerate(values))
+
+    def calls(thread):
+        while True:
+            try:
+                i, value = rest.popleft()
+            except IndexError:
+                return
+            start = began[thread] = time.monotonic()
+            answer = lookup(value)
+            began[thread] = None
+            took = time.monotonic() - start
             if took > timeout_s:
                 raise TimeoutError(f"a lookup took {took:.1f} s; {timeout_s} s are allowed")
-            out.append((running.pop(future), answer))
-        now = time.monotonic()
-        if any(now - began.get(i, now) > timeout_s for i in running.values()):
-            raise TimeoutError(f"a lookup took more than {timeout_s} s")
+            out.append((i, answer))
+
+    running = [pool.submit(calls, thread) for thread in range(min(in_flight, len(values)))]
+    try:
+        while running:
+            done, running = cf.wait(running, timeout=timeout_s / 4, return_when=cf.FIRST_EXCEPTION)
+            for future in done:
+                future.result()
+            now = time.monotonic()
+            if any(start is not None and now - start > timeout_s for start in list(began.values())):
+                raise TimeoutError(f"a lookup took more than {timeout_s} s")
+        return out
+    finally:
+        rest.clear()
 
 
 def enrich(df: DataFrame, value_col: str, lookup: Callable, out_col: str, out_type: str, *,
@@ -71,7 +81,9 @@ def enrich(df: DataFrame, value_col: str, lookup: Callable, out_col: str, out_ty
         pool = cf.ThreadPoolExecutor(max_workers=max_in_flight)
         try:
             for batch in batches:
-                values = [None if pd.isna(v) else v for v in batch[value_col].tolist()]
+                values = batch[value_col].tolist()
+                for i in batch[value_col].isna().to_numpy().nonzero()[0].tolist():
+                    values[i] = None
                 got = _results(values, lookup, pool, max_in_flight, timeout_s)
                 if ordered:
                     yield batch.assign(**{out_col: [r for _, r in sorted(got, key=lambda x: x[0])]})

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators.enrich import enrich
+from eventflow.operators.enrich import _results, enrich
 from eventflow.operators.frames import FRAME, OWNED, time_frames
 from eventflow.operators.joins import asof_join, interval_join
 from eventflow.operators.patterns import FOLLOWED_BY, NEXT, Stage, match_chain, match_ranges
@@ -162,3 +163,17 @@ def test_one_slow_lookup_among_fast_ones_fails_the_job(spark, ordered):
 def test_telemetry_line_must_end_after_its_last_number(spark):
     lines = spark.createDataFrame([("1,2,3,4,5,6",), ("1,2,3,4,5,6\r",), ("1,2,3,4,5,6\n",)], "line string")
     assert lines.filter(lines.line.rlike(VALID_LINE)).count() == 1
+
+
+def test_lookups_cost_no_hand_over_each():
+    class Counting(ThreadPoolExecutor):
+        handed = 0
+
+        def submit(self, *args):
+            self.handed += 1
+            return super().submit(*args)
+
+    with Counting(4) as pool:
+        got = _results(list(range(1000)), str, pool, 4, 5.0)
+    assert sorted(got) == [(i, str(i)) for i in range(1000)]
+    assert pool.handed <= 4
