@@ -27,7 +27,7 @@ def windowed_feeds(spark: SparkSession, root: str, size_ms: int) -> tuple[DataFr
           .filter(F.col("code").isNotNull())
           .withColumn("window_start",
                       from_millis(F.floor(F.col("create_time") / size_ms).cast("bigint") * size_ms)))
-    df = distinct_within(df, ["code", "window_start"], "msg_id")
+    df = distinct_within(df, ["code", "window_start"], "msg_id", measurements(spark, root).count())
     side_a = df.filter(F.col("source") == "a")
     side_b = df.filter(F.col("source") == "b")
     return side_a, side_b
