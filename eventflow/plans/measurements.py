@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import from_millis, to_millis, utc_text
+from eventflow.operators.frames import spread
 from eventflow.operators.scan import running_scan
 from eventflow.operators.sessions import gap_sessions
 from eventflow.plans.common import BUCKET_MS, coded_messages, measurements, time_bucket
@@ -32,8 +33,8 @@ def _keyed(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     return coded_messages(measurements(spark, root, list(dict.fromkeys(base))))
 
 
-def _window_totals(df: DataFrame, size: str) -> DataFrame:
-    return (df.groupBy("code", F.window("t", size).alias("w"))
+def _window_totals(df: DataFrame, size: str, rows: int) -> DataFrame:
+    return (spread(df.withColumn("w", F.window("t", size)), rows, "code", "w").groupBy("code", "w")
               .agg(F.sum("data").alias("total"), F.count(F.lit(1)).alias("n"))
               .select("code", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "total", "n"))
@@ -43,7 +44,8 @@ def _window_totals(df: DataFrame, size: str) -> DataFrame:
 
 def tumbling_window_sum(spark: SparkSession, root: str) -> DataFrame:
     """Sum and count of each code's messages per 3-second event-time window."""
-    return written(_window_totals(_keyed(spark, root, "data"), "3 seconds"), "tumbling_window_sum")
+    totals = _window_totals(_keyed(spark, root, "data"), "3 seconds", measurements(spark, root).count())
+    return written(totals, "tumbling_window_sum")
 
 
 TUMBLING_WINDOW_SUM_SQL = _DISTINCT_CODED + """
@@ -93,10 +95,13 @@ FROM m GROUP BY create_time // 100
 
 def sliding_window_count(spark: SparkSession, root: str) -> DataFrame:
     """Messages per code in 15-minute windows sliding every 5 minutes, by window end."""
-    df = _keyed(spark, root)
-    return (df.groupBy("code", F.window("t", "15 minutes", "5 minutes").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("code", F.col("w.end").alias("window_end"), "n"))
+    rows = measurements(spark, root).count()
+    # Counted per 5 minutes first, a message is shuffled once and not once per window.
+    slots = (spread(_keyed(spark, root).withColumn("slot", F.window("t", "5 minutes")["end"]), rows, "code", "slot")
+             .groupBy("code", "slot").agg(F.count(F.lit(1)).alias("n")))
+    ends = F.array(*[F.col("slot") + F.expr(f"INTERVAL {m} MINUTES") for m in (0, 5, 10)])
+    return (spread(slots.select("code", F.explode(ends).alias("window_end"), "n"), 3 * rows, "code", "window_end")
+            .groupBy("code", "window_end").agg(F.sum("n").alias("n")))
 
 
 SLIDING_WINDOW_COUNT_SQL = _DISTINCT_CODED + """
@@ -221,7 +226,8 @@ def late_window_corrections(spark: SparkSession, root: str, table: str | None =
     messages = _keyed(spark, root, "data", "arrival_ts")
     published = KeptTable(table or run_dir(spark, "published_windows"), PUBLISHED, ["code", "window_start"])
     in_time = F.unix_micros("arrival_ts") - F.col("create_time") * 1_000 <= LATE_AFTER_MS * 1_000
-    published.start_with(_window_totals(messages.filter(in_time), "3 seconds").drop("window_end"))
+    totals = _window_totals(messages.filter(in_time), "3 seconds", measurements(spark, root).count())
+    published.start_with(totals.drop("window_end"))
     changed = written(window_corrections(messages), "window_corrections")
     published.merge(changed.select("code", "window_start", "total", "n"))
     return changed
