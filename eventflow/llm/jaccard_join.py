@@ -10,8 +10,9 @@ texts and never writes out all pairs of a group of copies:
    inverted lists.  Rarity is counted over all documents, by hash, so the lists
    stay short however many documents there are.  From a short list, pairs become candidates unless the
    positions in both sets or a comparison of bitmaps of the sets rule a link
-   out; a long list ties its nodes together by a star instead.  Connected
-   candidates form a group that no link leaves.
+   out.  A long list is searched by the bitmaps alone, from node to node, so it
+   ties copies together without listing their pairs and leaves unlike nodes apart.
+   Connected candidates form a group that no link leaves.
 3. In each group a T-occurrence search finds the links: ``overlapping`` merges
    a query's short inverted lists with a heap and probes the long ones by
    binary search (DivideSkip).  Nodes already reached are not searched again,
@@ -68,6 +69,63 @@ def may_be_linked(a: bytes, size_a: int, b: bytes, size_b: int, t: Fraction) ->
     return differ <= size_a + size_b - 2 * _least_overlap(size_a, size_b, t)
 
 
+def maybe_links(bits: list[bytes], sizes: np.ndarray, t: Fraction) -> Iterator[tuple[int, int]]:
+    """Links (set, seed) that connect all sets which chains of possible links (see ``may_be_linked``) connect.
+
+    Sets already reached are not compared with each other.
+    """
+    widths = np.array([len(b) // 8 for b in bits])
+    place, maps = np.zeros(len(bits), np.int64), {}
+    for w in np.unique(widths).tolist():
+        own = np.flatnonzero(widths == w)
+        place[own] = np.arange(len(own))
+        maps[w] = np.frombuffer(b"".join(bits[i] for i in own), np.uint64).reshape(-1, w)
+
+    def near(queries, others, w, v):
+        n = min(w, v)
+        x, y = (np.bitwise_xor.reduce(maps[m][place[i]].reshape(len(i), -1, n), axis=1)
+                for i, m in ((queries, w), (others, v)))
+        a, b = sizes[queries][:, None], sizes[others]
+        least = _least_overlap(a, b, t)
+        differ = np.bitwise_count(x[:, None] ^ y).sum(axis=2, dtype=np.int64)
+        return ((least <= np.minimum(a, b)) & (differ <= a + b - 2 * least)).any(axis=0)
+
+    waiting = np.ones(len(bits), bool)
+    for seed in range(len(bits)):
+        if not waiting[seed]:
+            continue
+        waiting[seed] = False
+        queries = [np.array([seed])]
+        while queries:
+            some = queries.pop()
+            left = np.flatnonzero(waiting)
+            left = left[(sizes[left] >= t * int(sizes[some].min())) & (sizes[left] * t <= int(sizes[some].max()))]
+            for w in np.unique(widths[some]).tolist():
+                asking = some[widths[some] == w]
+                for v in np.unique(widths[left]).tolist():
+                    others = left[widths[left] == v]
+                    step = max(1, (1 << 21) // (len(others) * min(w, v)))
+                    for first in range(0, len(asking), step):
+                        others = others[waiting[others]]
+                        if not len(others):
+                            break
+                        reached = others[near(asking[first:first + step], others, w, v)]
+                        if len(reached):
+                            waiting[reached] = False
+                            queries.append(reached)
+                            yield from ((other, seed) for other in reached.tolist())
+
+
+def _maybe_linked(t: Fraction):
+    def run(table: pa.Table) -> pa.Table:
+        nodes = table["node"].to_numpy()
+        found = np.array(list(maybe_links(table["bits"].to_pylist(), table["n"].to_numpy(), t)),
+                         np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
+
+    return run
+
+
 def _allowed(t: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,7 +305,10 @@ def _postings(length: int, t: Fraction, occurrences, buckets: int):
 
 
 def _candidates(t: Fraction, short: int):
-    """Pairs of nodes, from the inverted lists of one bucket, that may be linked."""
+    """From the inverted lists of one bucket: pairs of nodes that may be linked, and long lists as they are.
+
+    A long list is given as rows (list, node); its id is the same for all lists of the same nodes.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
@@ -260,7 +321,7 @@ def _candidates(t: Fraction, short: int):
         starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]][:len(shingles)])
         lengths = np.diff(np.r_[starts, len(shingles)])
         rest = places[:, 0] - places[:, 1]
-        pairs, stars = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
+        pairs, lists = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
         for n in np.unique(lengths[lengths > 1]).tolist():
             rows = starts[lengths == n][:, None] + np.arange(n)
             for gap in range(1, n) if n <= short else ():
@@ -268,11 +329,13 @@ def _candidates(t: Fraction, short: int):
                 may = np.minimum(rest[a], rest[b]) >= _least_overlap(places[a, 0], places[b, 0], t)
                 pairs.append(np.stack([nodes[a[may]], nodes[b[may]]], 1))
             if n > short:
-                stars.append(np.stack([np.repeat(nodes[rows[:, 0]], n - 1), nodes[rows[:, 1:]].ravel()], 1))
-        found = [np.unique(np.concatenate(x), axis=0) for x in (pairs, stars)]
+                ids = np.array([node_of(nodes[row].view(np.uint64)) for row in rows])
+                ids, one = np.unique(ids, return_index=True)
+                lists.append(np.stack([np.repeat(ids, n), nodes[rows[one]].ravel()], 1))
+        found = [np.unique(np.concatenate(pairs), axis=0), np.concatenate(lists)]
         both = np.concatenate(found)
         return pa.table({"a": both[:, 0], "b": both[:, 1],
-                         "sure": np.repeat([False, True], [len(x) for x in found])})
+                         "listed": np.repeat([False, True], [len(x) for x in found])})
 
     return run
 
@@ -320,6 +383,20 @@ def _only_likely(texts: DataFrame, members: DataFrame, words: int = 1 << 19) ->
         .select("doc_id", "text")
 
 
+def _dealt(rows: DataFrame, members: DataFrame, group: str, most: int) -> DataFrame:
+    """Deal the nodes of each group to tasks, which ``group``, ``left`` and ``right`` name.
+
+    ``members`` has each group's nodes with their sizes ``n``.  A group of more than
+    ``most`` shingles goes out as pairs of blocks, so that any two nodes still meet.
+    """
+    blocks = members.groupBy(group).agg(F.ceil(F.sum("n") / most).cast("int").alias("blocks"))
+    return rows.join(blocks, group) \
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .filter("blocks = 1 or block != other") \
+        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
                       frequent: int = 1 << 22, short_list: int = 64,
                       group_shingles: int = 4_000_000) -> DataFrame:
@@ -351,29 +428,24 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, length: int = 5,
     postings = texts.mapInArrow(tidy(_postings(length, t, common, buckets)),
                                 "bucket int, shingles binary, nodes binary, places binary")
     found = saved(postings.groupBy("bucket")
-                  .applyInArrow(_candidates(t, short_list), "a long, b long, sure boolean")
-                  .groupBy("a", "b").agg(F.max("sure").alias("sure")), "candidate_pairs")
+                  .applyInArrow(_candidates(t, short_list), "a long, b long, listed boolean")
+                  .distinct(), "candidate_pairs")
     common.destroy()
     bitmaps = described.filter("kind = 0 and c is not null").groupBy("c") \
         .agg(F.first("b").alias("size"), F.first("bits").alias("bits"))
-    pairs = found.filter("not sure") \
+    pairs = found.filter("not listed") \
         .join(bitmaps.toDF("a", "size_a", "bits_a"), "a").join(bitmaps.toDF("b", "size_b", "bits_b"), "b") \
         .mapInArrow(tidy(_allowed(t)), "a long, b long")
-    groups = connected_components(pairs.union(found.filter("sure").select("a", "b")))
+    listed = found.filter("listed").selectExpr("a list", "b node").join(bitmaps.toDF("node", "n", "bits"), "node")
+    tied = _dealt(listed, listed, "list", group_shingles).select("list", "left", "right", "node", "n", "bits") \
+        .groupBy("list", "left", "right").applyInArrow(_maybe_linked(t), "a long, b long")
+    groups = connected_components(pairs.union(tied))
 
     one_each = rows.filter("node is not null").groupBy("node") \
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = saved(one_each.join(groups, "node"), "candidate_groups")
-    blocks = members.groupBy("component") \
-        .agg(F.ceil(F.sum("n") / group_shingles).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    dealt = _only_likely(texts, members).join(members, "doc_id").join(blocks, "component") \
-        .withColumn("block", mine) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .filter("blocks = 1 or block != other") \
-        .select("component", F.least("block", "other").alias("left"),
-                F.greatest("block", "other").alias("right"), "node", "text")
-    links = dealt.repartition("component", "left", "right") \
+    dealt = _dealt(_only_likely(texts, members).join(members, "doc_id"), members, "component", group_shingles)
+    links = dealt.select("component", "left", "right", "node", "text").repartition("component", "left", "right") \
         .sortWithinPartitions("component", "left", "right") \
         .mapInArrow(tidy(_linked(length, t)), "a long, b long")
     linked = connected_components(links)

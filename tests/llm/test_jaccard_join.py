@@ -127,3 +127,24 @@ def test_passages_that_many_unlike_documents_share_make_no_candidates(spark, mon
     got = jaccard_join.similar_documents(docs, short_list=4).collect()
     assert {(r.doc_id, r.component_id) for r in got} == {(i, i) for i in range(24)}
     assert written["candidate_pairs"] == 0
+
+
+def test_unlike_documents_in_long_lists_stay_apart(spark, monkeypatch):
+    # With one counter for all shingles the join can't tell which are rare, so the shared passage makes long lists.
+    passage = [f"p{i}" for i in range(30)]
+    texts = [passage + [f"d{i}w{j}" for j in range(40)] for i in range(24)]
+    texts += [texts[0][:-1] + [f"copy{i}"] for i in range(14)]
+    groups = []
+
+    def saved(df, name, keep=jaccard_join.saved):
+        table = keep(df, name)
+        groups.extend(table.collect() if name == "candidate_groups" else [])
+        return table
+
+    monkeypatch.setattr(jaccard_join, "saved", saved)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for most in (4_000_000, 300):
+        groups.clear()
+        got = jaccard_join.similar_documents(docs, frequent=1, short_list=4, group_shingles=most).collect()
+        assert {(r.doc_id, r.component_id) for r in got} == {(i, i if i < 24 else 0) for i in range(38)}
+        assert sorted(r.doc_id for r in groups) == [0, *range(24, 38)]
