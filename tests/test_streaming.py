@@ -109,6 +109,17 @@ def test_running_sums_follow_event_time_across_batches(spark, folder):
     assert got == [(1, 2, 1, 0), (2, 3, 2, 5), (3, 1, 3, 15), (4, 5, 4, 16)]
 
 
+def test_running_sums_take_a_delivery_past_the_stream_state(spark, folder):
+    src, base = f"{folder}/src", f"{folder}/job"
+    land(spark, src, [measurement(i, "k", i / 2, i) for i in range(200)], SCHEMAS["measurements"])
+    stateful.running_sum_stream(spark, src, base=base)
+    land(spark, src, [measurement(i, "k", i / 2, None) for i in range(200, 210)], SCHEMAS["measurements"])
+    out = stateful.running_sum_stream(spark, src, base=base, close=True)
+    assert sorted((r.seq, r.msg_id, r.running_total) for r in out.collect()) == [
+        (i + 1, i, sum(range(min(i, 199) + 1))) for i in range(210)]
+    assert not os.path.exists(f"{base}/checkpoint/state")
+
+
 def test_rack_alerts_carry_readings_between_runs(spark, folder):
     src, base = f"{folder}/src", f"{folder}/job"
     schema = SCHEMAS["rack_events"]
