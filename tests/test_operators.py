@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.enrich import _results, enrich
@@ -177,3 +178,13 @@ def test_lookups_cost_no_hand_over_each():
         got = _results(list(range(1000)), str, pool, 4, 5.0)
     assert sorted(got) == [(i, str(i)) for i in range(1000)]
     assert pool.handed <= 4
+
+
+def test_collected_surroundings_are_not_sorted(spark):
+    around = {"seen": F.collect_list("t").over(Window.partitionBy("k").orderBy("t"))}
+    df = spark.createDataFrame([("x", 1), ("x", 2), ("x", 3)], "k string, t int")
+    found = match_chain(df, ["k"], ["t"], [Stage("a", F.col("t") < 3), Stage("b", F.col("t") == 3, FOLLOWED_BY)],
+                        ["t"], time_col="t", around=around)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("last(")
+    assert sorted((r.a.t, r.seen) for r in found.collect()) == [(1, [1]), (2, [1, 2])]
