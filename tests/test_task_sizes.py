@@ -35,7 +35,8 @@ def test_larger_tables_are_spread_over_more_tasks(spark, tmp_path, monkeypatch,
     assert sorted(map(str, spread.collect())) == before
 
 
-@pytest.mark.parametrize("job", [sensor_patterns.pattern_combinations])
+@pytest.mark.parametrize("job", [sensor_patterns.pattern_combinations,
+                                 sensor_patterns.pattern_one_or_more_consecutive])
 def test_partitions_of_larger_tables_are_not_merged(spark, tmp_path, monkeypatch, job):
     land_600_rows(spark, tmp_path)
     monkeypatch.setattr(frames, "TASK_ROWS", 200)
