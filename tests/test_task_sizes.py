@@ -36,7 +36,8 @@ def test_larger_tables_are_spread_over_more_tasks(spark, tmp_path, monkeypatch,
 
 
 @pytest.mark.parametrize("job", [sensor_patterns.pattern_combinations,
-                                 sensor_patterns.pattern_one_or_more_consecutive])
+                                 sensor_patterns.pattern_one_or_more_consecutive,
+                                 sensor_patterns.pattern_mixed_chain])
 def test_partitions_of_larger_tables_are_not_merged(spark, tmp_path, monkeypatch, job):
     land_600_rows(spark, tmp_path)
     monkeypatch.setattr(frames, "TASK_ROWS", 200)
