@@ -42,3 +42,12 @@ def test_partitions_of_larger_tables_are_not_merged(spark, tmp_path, monkeypatch
     land_600_rows(spark, tmp_path)
     monkeypatch.setattr(frames, "TASK_ROWS", 200)
     assert ", 4), REPARTITION_BY_NUM" in plan_of(job(spark, str(tmp_path)))
+
+
+def test_window_sums_of_larger_tables_are_not_merged(spark, tmp_path, monkeypatch):
+    land_600_rows(spark, tmp_path)
+    monkeypatch.setattr(frames, "TASK_ROWS", 200)
+    plans = []
+    monkeypatch.setattr(measurements, "written", lambda df, job: plans.append(plan_of(df)) or df)
+    measurements.tumbling_window_sum(spark, str(tmp_path))
+    assert plans[0].count(", 4), REPARTITION_BY_NUM") == 2
