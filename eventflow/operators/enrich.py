@@ -15,7 +15,6 @@ from __future__ import annotations
 import concurrent.futures as cf
 import sys
 import time
-from collections import deque
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -38,23 +37,22 @@ def _results(values: list, lookup: Callable, pool: cf.ThreadPoolExecutor, in_fli
              timeout_s: float) -> list:
     """(position, answer) of every value in the order the calls end, each timed from its own start.
 
-    Each thread takes one value after another, so a call costs no hand-over between threads.
+    Each thread takes one position after another, so a call costs no hand-over between threads.
     """
-    began, out, rest = {}, [], deque(enumerate(values))
+    began, ended, answers, positions = {}, [], [None] * len(values), iter(range(len(values)))
 
     def calls(thread):
-        while True:
-            try:
-                i, value = rest.popleft()
-            except IndexError:
-                return
-            start = began[thread] = time.monotonic()
-            answer = lookup(value)
-            began[thread] = None
-            took = time.monotonic() - start
-            if took > timeout_s:
-                raise TimeoutError(f"a lookup took {took:.1f} s; {timeout_s} s are allowed")
-            out.append((i, answer))
+        clock, end = time.monotonic, ended.append
+        start = clock()
+        for i in positions:
+            began[thread] = start
+            answers[i] = lookup(values[i])
+            now = clock()
+            if now - start > timeout_s:
+                raise TimeoutError(f"a lookup took {now - start:.1f} s; {timeout_s} s are allowed")
+            end(i)
+            start = now
+        began[thread] = None
 
     running = [pool.submit(calls, thread) for thread in range(min(in_flight, len(values)))]
     try:
@@ -65,9 +63,11 @@ def _results(values: list, lookup: Callable, pool: cf.ThreadPoolExecutor, in_fli
             now = time.monotonic()
             if any(start is not None and now - start > timeout_s for start in list(began.values())):
                 raise TimeoutError(f"a lookup took more than {timeout_s} s")
-        return out
+        return [(i, answers[i]) for i in ended]
     finally:
-        rest.clear()
+        # After a failure, no thread finds another position to take.
+        for _ in positions:
+            pass
 
 
 def enrich(df: DataFrame, value_col: str, lookup: Callable, out_col: str, out_type: str, *,
@@ -88,9 +88,7 @@ def enrich(df: DataFrame, value_col: str, lookup: Callable, out_col: str, out_ty
                 if ordered:
                     yield batch.assign(**{out_col: [r for _, r in sorted(got, key=lambda x: x[0])]})
                 else:
-                    rows = [i for i, _ in got]
-                    done = batch.iloc[rows].reset_index(drop=True)
-                    yield done.assign(**{out_col: [r for _, r in got]})
+                    yield batch.iloc[[i for i, _ in got]].assign(**{out_col: [r for _, r in got]})
         finally:
             pool.shutdown(wait=False, cancel_futures=True)
 

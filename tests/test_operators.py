@@ -180,6 +180,13 @@ def test_lookups_cost_no_hand_over_each():
     assert pool.handed <= 4
 
 
+def test_running_scan_sorts_its_rows_once(spark):
+    df = spark.createDataFrame([("x", 1, 5), ("x", 9, 6)], "k string, t int, v int")
+    scanned = running_scan(df, ["k"], ["t"], F.floor(F.col("t") / 7), sums={"total": "v"})
+    assert scanned._jdf.queryExecution().optimizedPlan().toString().count("row_number()") == 1
+    assert sorted((r.t, r.seq, r.total) for r in scanned.collect()) == [(1, 1, 5), (9, 2, 11)]
+
+
 def test_collected_surroundings_are_not_sorted(spark):
     around = {"seen": F.collect_list("t").over(Window.partitionBy("k").orderBy("t"))}
     df = spark.createDataFrame([("x", 1), ("x", 2), ("x", 3)], "k string, t int")
