@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.enrich import enrich
+from eventflow.operators.frames import task_count
 from eventflow.operators.scan import running_scan
 from eventflow.plans.common import coded_messages, measurements, time_bucket
 from eventflow.sinks.tables import written
@@ -70,8 +71,9 @@ FROM measurements
 
 def unordered_async_lookup(spark: SparkSession, root: str, lookup=key_service) -> DataFrame:
     """Every row enriched by concurrent lookups, delivered as the lookups complete."""
-    rows = measurements(spark, root, ["msg_id", "data"]).repartition(spark.sparkContext.defaultParallelism)
-    enriched = enrich(rows, "data", lookup, "result", "string",
+    rows = measurements(spark, root, ["msg_id", "data"])
+    tasks = task_count(measurements(spark, root).count(), spark.sparkContext.defaultParallelism)
+    enriched = enrich(rows.repartition(tasks), "data", lookup, "result", "string",
                       max_in_flight=MAX_IN_FLIGHT, timeout_s=TIMEOUT_S, ordered=False)
     return enriched.select("msg_id", "result")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eventflow.operators import frames
-from eventflow.plans import measurements, sensor_patterns
+from eventflow.plans import enrichment, measurements, sensor_patterns
 from eventflow.sources.tables import SCHEMAS
 
 
@@ -51,3 +51,9 @@ def test_window_sums_of_larger_tables_are_not_merged(spark, tmp_path, monkeypatc
     monkeypatch.setattr(measurements, "written", lambda df, job: plans.append(plan_of(df)) or df)
     measurements.tumbling_window_sum(spark, str(tmp_path))
     assert plans[0].count(", 4), REPARTITION_BY_NUM") == 2
+
+
+def test_lookups_of_larger_tables_are_spread_over_more_tasks(spark, tmp_path, monkeypatch):
+    land_600_rows(spark, tmp_path)
+    monkeypatch.setattr(frames, "TASK_ROWS", 60)
+    assert "RoundRobinPartitioning(12)" in plan_of(enrichment.unordered_async_lookup(spark, str(tmp_path)))
