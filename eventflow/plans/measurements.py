@@ -12,14 +12,14 @@ the same tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import from_millis, to_millis, utc_text
 from eventflow.operators.frames import spread
 from eventflow.operators.scan import running_scan
 from eventflow.operators.sessions import gap_sessions
-from eventflow.plans.common import BUCKET_MS, coded_messages, measurements, time_bucket
+from eventflow.plans.common import BUCKET_MS, coded_messages, distinct_messages, measurements, time_bucket
 from eventflow.session import run_dir
 from eventflow.sinks.kept import KeptTable
 from eventflow.sinks.tables import written
@@ -33,8 +33,17 @@ def _keyed(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     return coded_messages(measurements(spark, root, list(dict.fromkeys(base))))
 
 
+def _all_messages(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    df = measurements(spark, root, ["msg_id", *cols])
+    return distinct_messages(df, df.count())
+
+
+def _by_window(df: DataFrame, size: str, rows: int) -> GroupedData:
+    return spread(df.withColumn("w", F.window("t", size)), rows, "code", "w").groupBy("code", "w")
+
+
 def _window_totals(df: DataFrame, size: str, rows: int) -> DataFrame:
-    return (spread(df.withColumn("w", F.window("t", size)), rows, "code", "w").groupBy("code", "w")
+    return (_by_window(df, size, rows)
               .agg(F.sum("data").alias("total"), F.count(F.lit(1)).alias("n"))
               .select("code", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "total", "n"))
@@ -58,12 +67,12 @@ FROM m GROUP BY code, create_time // 3000
 
 def table_window_sum(spark: SparkSession, root: str) -> DataFrame:
     """Sum of each code's values per 5-minute window, written as a SQL table query."""
-    _keyed(spark, root, "data").createOrReplaceTempView("coded_measurements")
+    windows = _keyed(spark, root, "data").withColumn("w", F.window("t", "5 minutes"))
+    spread(windows, measurements(spark, root).count(), "code", "w").createOrReplaceTempView("coded_measurements")
     return spark.sql("""
-        SELECT code, window.start AS window_start, window.end AS window_end,
-               sum(data) AS total
+        SELECT code, w.start AS window_start, w.end AS window_end, sum(data) AS total
         FROM coded_measurements
-        GROUP BY code, window(t, '5 minutes')
+        GROUP BY code, w
     """)
 
 
@@ -77,8 +86,7 @@ FROM m GROUP BY code, create_time // 300000
 
 def window_all_sum(spark: SparkSession, root: str) -> DataFrame:
     """Sum and count of all messages, every code together, per 100 ms window."""
-    df = (measurements(spark, root, ["msg_id", "create_time", "data"])
-          .dropDuplicates(["msg_id"]).withColumn("t", from_millis("create_time")))
+    df = _all_messages(spark, root, "create_time", "data").withColumn("t", from_millis("create_time"))
     return (df.groupBy(F.window("t", "100 milliseconds").alias("w"))
               .agg(F.sum("data").alias("total"), F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -163,7 +171,7 @@ def window_field_sum(spark: SparkSession, root: str) -> DataFrame:
     """Per code and 3 s window: the sum of values and the fields of the first message."""
     df = _keyed(spark, root, "data", "source", "arrival_ts")
     first = F.min_by(F.struct("msg_id", "source", "arrival_ts"), F.struct("create_time", "msg_id"))
-    return (df.groupBy("code", F.window("t", "3 seconds").alias("w"))
+    return (_by_window(df, "3 seconds", measurements(spark, root).count())
               .agg(F.sum("data").alias("total"), first.alias("f"))
               .select("code", F.col("w.start").alias("window_start"), "total",
                       F.col("f.msg_id").alias("first_msg_id"),
@@ -182,8 +190,7 @@ FROM m GROUP BY code, create_time // 3000
 
 def arrival_time_window(spark: SparkSession, root: str) -> DataFrame:
     """Messages and their sum per one-second window of arrival time, bounds as UTC text."""
-    df = (measurements(spark, root, ["msg_id", "data", "arrival_ts"])
-          .dropDuplicates(["msg_id"]))
+    df = _all_messages(spark, root, "data", "arrival_ts")
     return (df.groupBy(F.window("arrival_ts", "1 second").alias("w"))
               .agg(F.count(F.lit(1)).alias("n"), F.sum("data").alias("total"))
               .select(utc_text("w.start").alias("window_start"),
@@ -203,17 +210,18 @@ LATE_AFTER_MS = 2_000
 PUBLISHED = "code string, window_start timestamp, total bigint, n bigint"
 
 
-def window_corrections(messages: DataFrame) -> DataFrame:
+def window_corrections(messages: DataFrame, rows: int) -> DataFrame:
     """The 3-second windows that late messages change, with their sums before and after.
 
-    ``messages`` are distinct, with a code.  One pass sums each window without and
+    ``messages`` are distinct, with a code, and about ``rows``.  One pass sums each window without and
     with the messages that arrived more than 2 seconds after their event time.
     """
     late = F.unix_micros("arrival_ts") - F.col("create_time") * 1_000 > LATE_AFTER_MS * 1_000
-    sums = messages.groupBy("code", F.window("t", "3 seconds").start.alias("window_start")).agg(
+    sums = _by_window(messages, "3 seconds", rows).agg(
         F.sum(F.when(~late, F.col("data"))).alias("published_total"), F.count_if(~late).alias("published_n"),
         F.sum("data").alias("total"), F.count("*").alias("n"))
-    return sums.filter("n > published_n")
+    return sums.filter("n > published_n").select(
+        "code", F.col("w.start").alias("window_start"), "published_total", "published_n", "total", "n")
 
 
 def late_window_corrections(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -224,11 +232,12 @@ def late_window_corrections(spark: SparkSession, root: str, table: str | None =
     leaves the table as it is.
     """
     messages = _keyed(spark, root, "data", "arrival_ts")
+    rows = measurements(spark, root).count()
     published = KeptTable(table or run_dir(spark, "published_windows"), PUBLISHED, ["code", "window_start"])
     in_time = F.unix_micros("arrival_ts") - F.col("create_time") * 1_000 <= LATE_AFTER_MS * 1_000
-    totals = _window_totals(messages.filter(in_time), "3 seconds", measurements(spark, root).count())
+    totals = _window_totals(messages.filter(in_time), "3 seconds", rows)
     published.start_with(totals.drop("window_end"))
-    changed = written(window_corrections(messages), "window_corrections")
+    changed = written(window_corrections(messages, rows), "window_corrections")
     published.merge(changed.select("code", "window_start", "total", "n"))
     return changed
 
@@ -244,8 +253,7 @@ FROM w GROUP BY code, window_start HAVING bool_or(late)
 
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and event-time hour: messages, late messages and the largest lateness."""
-    df = (measurements(spark, root, ["msg_id", "source", "create_time", "arrival_ts"])
-          .dropDuplicates(["msg_id"])
+    df = (_all_messages(spark, root, "source", "create_time", "arrival_ts")
           .withColumn("lateness", to_millis("arrival_ts") - F.col("create_time")))
     hour = from_millis(F.floor(F.col("create_time") / 3_600_000).cast("bigint") * 3_600_000)
     return (df.groupBy("source", hour.alias("hour_start"))

@@ -57,3 +57,12 @@ def test_lookups_of_larger_tables_are_spread_over_more_tasks(spark, tmp_path, mo
     land_600_rows(spark, tmp_path)
     monkeypatch.setattr(frames, "TASK_ROWS", 60)
     assert "RoundRobinPartitioning(12)" in plan_of(enrichment.unordered_async_lookup(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("job, shuffles", [(measurements.window_all_sum, 1), (measurements.arrival_time_window, 1),
+                                           (measurements.late_rows_report, 1), (measurements.table_window_sum, 2),
+                                           (measurements.window_field_sum, 2)])
+def test_sums_of_larger_tables_are_not_merged(spark, tmp_path, monkeypatch, job, shuffles):
+    land_600_rows(spark, tmp_path)
+    monkeypatch.setattr(frames, "TASK_ROWS", 200)
+    assert plan_of(job(spark, str(tmp_path))).count(", 4), REPARTITION_BY_NUM") == shuffles
